@@ -20,9 +20,11 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hash_uniform(key, seed: int = 12345, *extra: str) -> Column:
-    """Uniform in (0, 1) from md5 of '<seed>:<key>[:<extra>...]'."""
-    parts = [F.lit(str(seed)), _as_col(key).cast("string")] + [F.lit(str(e)) for e in extra]
+def hash_uniform(key, seed: int = 12345, *extra) -> Column:
+    """Uniform in (0, 1) from md5 of '<seed>:<key>[:<extra>...]' (extras are text or columns)."""
+    parts = [F.lit(str(seed)), _as_col(key).cast("string")] + [
+        e.cast("string") if isinstance(e, Column) else F.lit(str(e)) for e in extra
+    ]
     digest = F.md5(F.concat_ws(":", *parts))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + F.lit(0.5)) / F.lit(TWO_32)
 

@@ -24,6 +24,18 @@ def _cols(order: OrderSpec) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (keys taken from the left side)."""
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def sorted_layout(df: DataFrame, order: OrderSpec) -> DataFrame:
     """Range-partitioned, locally sorted and checkpointed copy with ``_pid`` and ``_mid``.
 
@@ -73,7 +85,7 @@ def running_sums(df: DataFrame, by: Sequence[str], order: OrderSpec, values: dic
     carry = totals.select(
         "_pid", *by, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_c_{n}") for n in values]
     )
-    joined = out.join(carry, ["_pid", *by], "left") if by else out.join(carry, ["_pid"], "left")
+    joined = join_null_safe(out, carry, ["_pid", *by], "left")
     for n in values:
         joined = joined.withColumn(n, F.col(n) + F.col(f"_c_{n}"))
     return joined.drop("_pid", "_mid", *[f"_c_{n}" for n in values])
@@ -93,7 +105,7 @@ def lag_values(df: DataFrame, by: Sequence[str], order: OrderSpec, cols: dict[st
     lasts = fixed.groupBy("_pid", *by).agg(*[F.max_by(src, "_mid").alias(f"_l_{n}") for n, src in cols.items()])
     prev = Window.partitionBy(*by).orderBy("_pid")
     carry = lasts.select("_pid", *by, *[F.lag(f"_l_{n}").over(prev).alias(f"_p_{n}") for n in cols])
-    joined = out.join(carry, ["_pid", *by], "left")
+    joined = join_null_safe(out, carry, ["_pid", *by], "left")
     for n in cols:
         joined = joined.withColumn(n, F.when(F.col("_first"), F.col(f"_p_{n}")).otherwise(F.col(n)))
     return joined.drop("_pid", "_mid", "_first", *[f"_p_{n}" for n in cols])

@@ -18,18 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sparkmine.operators.ordering import row_index
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    cond = None
-    r = right
-    for k in keys:
-        r = r.withColumnRenamed(k, f"_r_{k}")
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+from sparkmine.operators.ordering import join_null_safe as _null_safe_join, row_index
 
 
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
