@@ -124,3 +124,84 @@ def project(df: DataFrame, vec: str, basis: np.ndarray, out: str, center: np.nda
             yield res
 
     return df.mapInPandas(part, schema)
+
+
+def _sum_rows(parts: DataFrame, width: int) -> dict[int, np.ndarray]:
+    zero = F.array_repeat(F.lit(0.0), width)
+    summed = parts.groupBy("i").agg(
+        F.aggregate(F.collect_list("v"), zero, lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q)).alias("v")
+    ).collect()
+    return {r["i"]: np.array(r["v"]) for r in summed}
+
+
+def column_sums(df: DataFrame, vec: str) -> tuple[np.ndarray, int]:
+    """Element-wise sum of an array column and the row count (one partial per task)."""
+    def part(batches):
+        s, n = None, 0
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf[vec].to_numpy()).astype(float)
+                s = x.sum(axis=0) if s is None else s + x.sum(axis=0)
+                n += len(pdf)
+        if s is not None:
+            yield pd.DataFrame({"i": [0, 1], "v": [s.tolist(), [float(n)] + [0.0] * (len(s) - 1)]})
+
+    d = len(df.select(vec).first()[0])
+    got = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"), d)
+    return got[0], int(round(got[1][0]))
+
+
+def gram_times(df: DataFrame, vec: str, basis: np.ndarray, center: np.ndarray | None = None) -> np.ndarray:
+    """X'(X V) for the (optionally centred) rows, summed per matrix row across tasks."""
+    spark = df.sparkSession
+    d, k = basis.shape
+    bc = spark.sparkContext.broadcast((basis, center))
+
+    def part(batches):
+        v, c = bc.value
+        acc = np.zeros((d, k))
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf[vec].to_numpy()).astype(float)
+            if c is not None:
+                x = x - c
+            acc += x.T @ (x @ v)
+            seen = True
+        if seen:
+            yield pd.DataFrame({"i": np.arange(d), "v": [row.tolist() for row in acc]})
+
+    got = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"), k)
+    bc.unpersist()
+    return np.stack([got.get(i, np.zeros(k)) for i in range(d)])
+
+
+def top_eigen_implicit(df: DataFrame, vec: str, k: int, center: np.ndarray | None = None, divisor: float = 1.0,
+                       oversample: int = 10, max_iter: int = 60, tol: float = 1e-10, seed: int = 12345):
+    """Top-k eigenpairs of (X - c)'(X - c) / divisor by randomized subspace iteration (Halko et al. 2011).
+
+    The matrix is never formed: each iteration is one distributed product
+    X'(X V) with a d x (k + oversample) block V, re-orthonormalized on the
+    driver, followed by a Rayleigh-Ritz step. Memory on the driver is d x k.
+    """
+    d = len(df.select(vec).first()[0])
+    m = min(d, k + oversample)
+    rng = np.random.default_rng(seed)
+    q, _ = np.linalg.qr(rng.standard_normal((d, m)))
+    prev = None
+    for _ in range(max_iter):
+        z = gram_times(df, vec, q, center) / divisor
+        small = q.T @ z
+        vals, vecs = np.linalg.eigh((small + small.T) / 2.0)
+        order = np.argsort(vals)[::-1]
+        vals = vals[order][:k]
+        if prev is not None and np.all(np.abs(vals - prev) <= tol * max(abs(vals[0]), 1e-300)):
+            break
+        prev = vals
+        q, _ = np.linalg.qr(z)
+    z = gram_times(df, vec, q, center) / divisor
+    small = q.T @ z
+    vals, vecs = np.linalg.eigh((small + small.T) / 2.0)
+    order = np.argsort(vals)[::-1][:k]
+    return vals[order], orient(q @ vecs[:, order])
