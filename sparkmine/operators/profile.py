@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from sparkmine.operators.ordering import join_null_safe as _null_safe_join, row_index
 
@@ -87,7 +88,7 @@ def box_summary(df: DataFrame, by: str, value: str) -> DataFrame:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_cdf(z: pd.Series) -> pd.Series:
     """Standard normal CDF, vectorized over an Arrow batch."""
     erf = np.frompyfunc(math.erf, 1, 1)

@@ -17,7 +17,9 @@ from sparkmine.ml.regression import cross_products, fit_from_gram, linear, matri
 from sparkmine.operators.ordering import row_index
 from sparkmine.plans.claims import provider_features
 
-X1, X2, Y = F.col("x1"), F.col("x2"), F.col("y")
+def _xy() -> tuple:
+    """The two regression inputs and the response, as columns."""
+    return F.col("x1"), F.col("x2"), F.col("y")
 
 
 def regression_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,7 @@ def regression_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(data: DataFrame):
+    X1, X2, Y = _xy()
     g, n = cross_products(data, [X1, X2, Y])
     return g, n, fit_from_gram(g, [1, 2], 3, n)
 
@@ -52,6 +55,7 @@ def ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnostics(data: DataFrame, fit) -> DataFrame:
+    X1, X2, Y = _xy()
     n, p = fit.n, fit.p
     pred = linear(fit.beta, [X1, X2])
     h = quadratic_form(fit.xtx_inv, [X1, X2])
@@ -105,6 +109,7 @@ def provider_regression_outliers(spark: SparkSession, data_dir: str) -> DataFram
 
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation of x1 and x2 (each regressed on the other with intercept)."""
+    X1, X2, Y = _xy()
     g, n = cross_products(regression_data(spark, data_dir), [X1, X2])
     rows = []
     for term, target, other in [("x1", 1, 2), ("x2", 2, 1)]:
@@ -115,6 +120,7 @@ def vif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def white_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """White's test: n R^2 of squared residuals on the inputs, their squares and cross product."""
+    X1, X2, Y = _xy()
     data = regression_data(spark, data_dir).cache()
     _, n, fit = _fit(data)
     e2 = (Y - linear(fit.beta, [X1, X2])) ** 2
@@ -129,6 +135,7 @@ def white_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial regression residuals (y and the input, each on the other input) per provider and input."""
+    X1, X2, Y = _xy()
     data = regression_data(spark, data_dir).cache()
     g, n = cross_products(data, [X1, X2, Y])
     parts = []

@@ -17,8 +17,13 @@ from sparkmine.operators.ordering import row_index, top_k as top_k_rows
 from sparkmine.plans.claims import distinct_charges, read_charges
 from sparkmine.sources.tables import read_table
 
-CHARGE = F.col("ave_provider_charge")
-PAYMENT = F.col("ave_medicare_payment")
+
+def _charge() -> F.Column:
+    return F.col("ave_provider_charge")
+
+
+def _payment() -> F.Column:
+    return F.col("ave_medicare_payment")
 
 
 def first_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def first_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_charges(spark, data_dir)
     cols = ["provider_id", "name", "state", "num_service", "ave_provider_charge", "ave_medicare_payment"]
     best = d.groupBy("procedure_code").agg(
-        F.max_by(F.struct(*cols), F.struct(CHARGE, F.negative("provider_id"))).alias("r")
+        F.max_by(F.struct(*cols), F.struct(_charge(), F.negative("provider_id"))).alias("r")
     )
     return best.select("procedure_code", *[F.col(f"r.{c}").alias(c) for c in cols])
 
@@ -45,7 +50,7 @@ def melt_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charge and payment per provider as rows, inpatient/outpatient as columns."""
     d = distinct_charges(spark, data_dir)
     means = d.groupBy("provider_id", "proc_type").agg(
-        F.avg(CHARGE).alias("charge"), F.avg(PAYMENT).alias("payment")
+        F.avg(_charge()).alias("charge"), F.avg(_payment()).alias("payment")
     )
     return reshape.melt_cast(means, ["provider_id"], "proc_type", ["charge", "payment"], ["IN", "OUT"])
 
@@ -60,7 +65,7 @@ def separate_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most expensive charge rows."""
     d = distinct_charges(spark, data_dir)
-    ranked = top_k_rows(d, [CHARGE.desc(), F.col("provider_id").asc(), F.col("procedure_code").asc()], k)
+    ranked = top_k_rows(d, [_charge().desc(), F.col("provider_id").asc(), F.col("procedure_code").asc()], k)
     return ranked.select("rank", "provider_id", "procedure_code", "ave_provider_charge")
 
 
@@ -84,24 +89,25 @@ def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_charges(spark, data_dir)
     return d.select(
         "provider_id", "procedure_code",
-        _ln(CHARGE).alias("log_charge"), _ln(PAYMENT).alias("log_payment"), _ln(F.col("num_service")).alias("log_services"),
+        _ln(_charge()).alias("log_charge"), _ln(_payment()).alias("log_payment"), _ln(F.col("num_service")).alias("log_services"),
     )
 
 
-# Route names and their conditions, in output order.
-ROUTES = [
-    ("inpatient", F.col("proc_type") == "IN"),
-    ("outpatient", F.col("proc_type") == "OUT"),
-    ("no_payment", PAYMENT.isNull()),
-    ("payment_above_charge", PAYMENT > CHARGE),
-    ("no_region", F.col("ref_region").isNull()),
-]
+def routes() -> list[tuple[str, F.Column]]:
+    """Route names and their conditions, in output order."""
+    return [
+        ("inpatient", F.col("proc_type") == "IN"),
+        ("outpatient", F.col("proc_type") == "OUT"),
+        ("no_payment", _payment().isNull()),
+        ("payment_above_charge", _payment() > _charge()),
+        ("no_region", F.col("ref_region").isNull()),
+    ]
 
 
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row goes to every named route whose condition holds (one pass, no re-scan per route)."""
     d = distinct_charges(spark, data_dir)
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in ROUTES])
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in routes()])
     routed = d.select(F.explode(F.filter(names, lambda x: x.isNotNull())).alias("route"), "provider_id", "procedure_code")
     return routed.distinct()
 
@@ -109,7 +115,7 @@ def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows sorted by state, payment descending (nulls last), provider and code, numbered."""
     d = read_charges(spark, data_dir).select("state", "ave_medicare_payment", "provider_id", "procedure_code")
-    order = [F.col("state").asc_nulls_first(), PAYMENT.desc_nulls_last(), F.col("provider_id").asc(), F.col("procedure_code").asc()]
+    order = [F.col("state").asc_nulls_first(), _payment().desc_nulls_last(), F.col("provider_id").asc(), F.col("procedure_code").asc()]
     return row_index(d, order, "position").select("position", "state", "ave_medicare_payment", "provider_id", "procedure_code")
 
 
@@ -118,9 +124,9 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_charges(spark, data_dir)
     return d.select(
         "provider_id", "procedure_code",
-        F.when(CHARGE != 0, PAYMENT / CHARGE).alias("pay_ratio"),
-        (CHARGE * F.col("num_service")).alias("total_charge"),
-        F.when(CHARGE >= 10000, "high").when(CHARGE >= 1000, "mid").otherwise("low").alias("band"),
+        F.when(_charge() != 0, _payment() / _charge()).alias("pay_ratio"),
+        (_charge() * F.col("num_service")).alias("total_charge"),
+        F.when(_charge() >= 10000, "high").when(_charge() >= 1000, "mid").otherwise("low").alias("band"),
     )
 
 
@@ -145,7 +151,7 @@ def fn_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fn_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-padded ids, two-decimal and currency text, and text parsed back to numbers."""
     d = distinct_charges(spark, data_dir)
-    r2 = F.round(CHARGE.cast("decimal(20,4)"), 2)
+    r2 = F.round(_charge().cast("decimal(20,4)"), 2)
     text2 = r2.cast("decimal(20,2)").cast("string")
     return d.select(
         "provider_id", "procedure_code",
@@ -160,14 +166,14 @@ def fn_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def fn_math(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log, power, floor, ceiling, rounding, modulo and trigonometry on charges."""
     d = distinct_charges(spark, data_dir)
-    angle = CHARGE / F.lit(1000.0) * F.lit(math.pi)
+    angle = _charge() / F.lit(1000.0) * F.lit(math.pi)
     return d.select(
         "provider_id", "procedure_code",
-        F.when(CHARGE > 0, F.log(CHARGE)).alias("ln_c"),
-        F.pow(CHARGE, 2).alias("sq"),
-        F.floor(CHARGE).cast("long").alias("fl"),
-        F.ceil(CHARGE).cast("long").alias("ce"),
-        F.round(CHARGE, 1).alias("r1"),
+        F.when(_charge() > 0, F.log(_charge())).alias("ln_c"),
+        F.pow(_charge(), 2).alias("sq"),
+        F.floor(_charge()).cast("long").alias("fl"),
+        F.ceil(_charge()).cast("long").alias("ce"),
+        F.round(_charge(), 1).alias("r1"),
         F.pmod(F.col("num_service"), F.lit(7)).cast("long").alias("m7"),
         F.sin(angle).alias("s"),
         F.cos(angle).alias("co"),
@@ -184,10 +190,10 @@ def match_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_charges(spark, data_dir)
     wl = Window.partitionBy("provider_id").orderBy("procedure_code")
     left = d.where(F.col("proc_type") == "IN").select(
-        "provider_id", F.row_number().over(wl).alias("seq"), F.col("procedure_code").alias("in_code"), CHARGE.alias("lcharge")
+        "provider_id", F.row_number().over(wl).alias("seq"), F.col("procedure_code").alias("in_code"), _charge().alias("lcharge")
     )
     right = d.where(F.col("proc_type") == "OUT").select(
-        "provider_id", F.row_number().over(wl).alias("seq"), F.col("procedure_code").alias("out_code"), CHARGE.alias("rcharge")
+        "provider_id", F.row_number().over(wl).alias("seq"), F.col("procedure_code").alias("out_code"), _charge().alias("rcharge")
     )
     lastl = left.groupBy("provider_id").agg(F.max("seq").alias("m"), F.max_by("in_code", "seq").alias("last_in"))
     lastr = right.groupBy("provider_id").agg(F.max("seq").alias("n"), F.max_by("out_code", "seq").alias("last_out"))
