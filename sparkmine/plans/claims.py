@@ -80,6 +80,18 @@ def all_procs(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+# DuckDB statement of the all-procedures table: distinct rows with a catalog
+# code, minus every key that carries two different contents.
+INGEST_PROVIDER_CHARGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM provider_charges),
+conflict AS (SELECT provider_id, procedure_code FROM d GROUP BY provider_id, procedure_code HAVING count(*) > 1)
+SELECT d.provider_id, d.procedure_code, c.global_proc_id, d.proc_type, d.name, d.address, d.city, d.state,
+       d.zip, d.ref_region, d.num_service, d.ave_provider_charge, d.ave_medicare_payment
+FROM d JOIN procedure_catalog c ON d.procedure_code = c.procedure_code
+WHERE NOT EXISTS (SELECT 1 FROM conflict k WHERE k.provider_id = d.provider_id AND k.procedure_code = d.procedure_code)
+"""
+
+
 def ingest_provider_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, de-duplicate, attach catalog ids, quarantine bad rows and write ``all_procs``."""
     clean, quarantine = split_all_procs(
@@ -147,6 +159,48 @@ def price_boards(procs: DataFrame, k: int = 3) -> DataFrame:
     return out
 
 
+# DuckDB statement of the four leader boards over the all-procedures table.
+PROCEDURE_PRICE_BOARDS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM provider_charges),
+conflict AS (SELECT provider_id, procedure_code FROM d GROUP BY provider_id, procedure_code HAVING count(*) > 1),
+procs AS (
+  SELECT d.*, c.global_proc_id FROM d JOIN procedure_catalog c ON d.procedure_code = c.procedure_code
+  WHERE NOT EXISTS (SELECT 1 FROM conflict k WHERE k.provider_id = d.provider_id AND k.procedure_code = d.procedure_code)
+),
+disp AS (
+  SELECT CAST(global_proc_id AS VARCHAR) AS subject,
+         100.0 * stddev_samp(ave_provider_charge) / avg(ave_provider_charge) AS score
+  FROM procs GROUP BY global_proc_id HAVING count(*) >= 2
+),
+charge_win AS (
+  SELECT provider_id FROM (
+    SELECT provider_id, row_number() OVER (PARTITION BY global_proc_id ORDER BY ave_provider_charge DESC, provider_id) AS r
+    FROM procs) WHERE r = 1
+),
+gap_win AS (
+  SELECT provider_id FROM (
+    SELECT provider_id, row_number() OVER (PARTITION BY global_proc_id
+           ORDER BY ave_provider_charge - ave_medicare_payment DESC, provider_id) AS r
+    FROM procs WHERE ave_medicare_payment IS NOT NULL) WHERE r = 1
+),
+region_win AS (
+  SELECT ref_region FROM (
+    SELECT ref_region, row_number() OVER (PARTITION BY global_proc_id ORDER BY m DESC, ref_region) AS r
+    FROM (SELECT global_proc_id, ref_region, avg(ave_provider_charge) AS m FROM procs
+          WHERE ref_region IS NOT NULL GROUP BY global_proc_id, ref_region)) WHERE r = 1
+),
+boards AS (
+  SELECT 'dispersion' AS board, subject, score FROM disp
+  UNION ALL SELECT 'charge', CAST(provider_id AS VARCHAR), CAST(count(*) AS DOUBLE) FROM charge_win GROUP BY provider_id
+  UNION ALL SELECT 'gap', CAST(provider_id AS VARCHAR), CAST(count(*) AS DOUBLE) FROM gap_win GROUP BY provider_id
+  UNION ALL SELECT 'region_mean', ref_region, CAST(count(*) AS DOUBLE) FROM region_win GROUP BY ref_region
+)
+SELECT board, CAST(rank AS INTEGER) AS rank, subject, score FROM (
+  SELECT board, subject, score, row_number() OVER (PARTITION BY board ORDER BY score DESC, subject) AS rank
+  FROM boards WHERE score IS NOT NULL) WHERE rank <= 3
+"""
+
+
 def procedure_price_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four top-3 boards, each written as its own table."""
     procs = all_procs(spark, data_dir).cache()

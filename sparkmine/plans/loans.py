@@ -154,6 +154,14 @@ def bin_numeric(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     return fx.long_form(d, ["loan_id"], fx.equal_width_bins(d, MEASURES, bins), value="bin")
 
 
+# DuckDB statement: job by outcome counts with row and column percentages.
+CROSSTAB_SQL = """
+SELECT job, bad, n, 100.0 * n / sum(n) OVER (PARTITION BY job) AS row_pct,
+       100.0 * n / sum(n) OVER (PARTITION BY bad) AS col_pct
+FROM (SELECT job, bad, count(*) AS n FROM loan_applications GROUP BY job, bad)
+"""
+
+
 def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of job by outcome with row and column percentages."""
     d = loans(spark, data_dir)

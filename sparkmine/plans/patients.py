@@ -91,6 +91,13 @@ def fn_random(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFram
     return p.select("id", hash_uniform("id", seed).alias("u"), hash_normal("id", seed).alias("normal"))
 
 
+# DuckDB statement: reviewed ids with no patient row, and how often each is listed.
+UNKNOWN_REVIEWED_IDS_SQL = """
+SELECT r.id, CAST(count(*) AS INTEGER) AS n_listed FROM reviewed_patients r
+WHERE NOT EXISTS (SELECT 1 FROM patients p WHERE p.id = r.id) GROUP BY r.id
+"""
+
+
 def unknown_reviewed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed ids with no patient record, with how often each is listed."""
     r = read_table(spark, data_dir, "reviewed_patients")
@@ -98,6 +105,17 @@ def unknown_reviewed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.join(p, "id", "left_anti").groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("n_listed"))
 
 
+# DuckDB statement: every id known to any of the three tables, with membership flags.
+UNION_DISTINCT_SQL = """
+WITH ids AS (SELECT id FROM patients UNION SELECT id FROM reviewed_patients UNION SELECT id FROM patient_procedures)
+SELECT ids.id,
+  CAST(EXISTS (SELECT 1 FROM patients p WHERE p.id = ids.id) AS INTEGER) AS in_patients,
+  CAST(EXISTS (SELECT 1 FROM reviewed_patients r WHERE r.id = ids.id) AS INTEGER) AS in_reviewed,
+  CAST(EXISTS (SELECT 1 FROM patient_procedures q WHERE q.id = ids.id) AS INTEGER) AS in_procedures
+FROM ids
+"""
+
+
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id known from demographics, reviews or billing, with where it was seen (one shuffle)."""
     parts = [
@@ -141,6 +159,14 @@ def patient_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: per patient the sorted distinct procedure ids as text.
+COLLECT_VALUES_SQL = """
+SELECT id, string_agg(CAST(global_proc_id AS VARCHAR), ' ' ORDER BY global_proc_id) AS procs,
+       CAST(count(*) AS INTEGER) AS n_procs
+FROM (SELECT DISTINCT id, global_proc_id FROM patient_procedures) GROUP BY id
+"""
+
+
 def collect_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient the distinct procedure ids in ascending order, space-separated, with their number.
 
@@ -151,6 +177,16 @@ def collect_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("id", F.array_join(F.transform("p", lambda x: x.cast("string")), " ").alias("procs"), F.size("p").cast("int").alias("n_procs"))
 
 
+# DuckDB statement: per procedure usage counts, plus the overall row.
+PROCEDURE_USAGE_SUMMARY_SQL = """
+SELECT global_proc_id, count(*) AS n_rows, sum("count") AS total_count, avg("count") AS mean_count,
+       max("count") AS max_count, count(DISTINCT id) AS n_patients
+FROM patient_procedures GROUP BY global_proc_id
+UNION ALL
+SELECT NULL, count(*), sum("count"), avg("count"), max("count"), count(DISTINCT id) FROM patient_procedures
+"""
+
+
 def procedure_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per procedure and overall: rows, total, mean and max count, distinct patients."""
     pp = procedures(spark, data_dir)
@@ -177,6 +213,16 @@ def share_summary(spark: SparkSession, data_dir: str, other_pct: float = 2.5) ->
     )
 
 
+# DuckDB statement: previous service date and day gap per patient over distinct rows.
+LAG_COLUMN_SQL = """
+SELECT id, global_proc_id, service_date, received_at, prev_service_date,
+       CAST(date_diff('day', prev_service_date, service_date) AS INTEGER) AS gap_days
+FROM (SELECT *, lag(service_date) OVER (PARTITION BY id ORDER BY service_date, global_proc_id, received_at)
+                AS prev_service_date
+      FROM (SELECT DISTINCT * FROM patient_procedures))
+"""
+
+
 def lag_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous service date per patient and the whole days since it."""
     pp = procedures(spark, data_dir).distinct()
@@ -186,6 +232,16 @@ def lag_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", "global_proc_id", "service_date", "received_at", "prev_service_date", gap.alias("gap_days"))
 
 
+# DuckDB statement: cumulative billed count and row number per patient.
+RUNNING_TOTAL_SQL = """
+SELECT id, service_date, global_proc_id, "count",
+  sum(coalesce("count", 0)) OVER w AS running_count, count(*) OVER w AS running_rows
+FROM patient_procedures
+WINDOW w AS (PARTITION BY id ORDER BY service_date, global_proc_id, received_at, "count" NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative billed count and rows per patient over service dates (all rows)."""
     pp = procedures(spark, data_dir)
@@ -213,11 +269,30 @@ def latest_versions(pp: DataFrame) -> DataFrame:
     ).select(*key, "w.count", "w.received_at", "n_versions")
 
 
+# DuckDB statement: the latest received version per (patient, procedure, service date).
+DEDUPE_LATEST_PROCEDURES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM patient_procedures)
+SELECT id, global_proc_id, service_date, "count", received_at, CAST(n_versions AS INTEGER) AS n_versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, global_proc_id, service_date
+                               ORDER BY received_at DESC, "count" DESC NULLS LAST) AS r,
+         count(*) OVER (PARTITION BY id, global_proc_id, service_date) AS n_versions
+  FROM d) WHERE r = 1
+"""
+
+
 def dedupe_latest_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest received version of each billed procedure record."""
     return latest_versions(procedures(spark, data_dir))
 
 
+# DuckDB statement: billed rows of reviewed patients, numbered per patient.
+SEMI_JOIN_REVIEWED_SQL = """
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY service_date, global_proc_id, received_at, "count" NULLS FIRST)
+         AS seq, global_proc_id, service_date, "count"
+FROM patient_procedures q WHERE id IN (SELECT id FROM reviewed_patients)
+"""
+
+
 def semi_join_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed rows of reviewed patients, numbered per patient."""
     pp = procedures(spark, data_dir).join(read_table(spark, data_dir, "reviewed_patients"), "id", "left_semi")

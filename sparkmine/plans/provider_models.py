@@ -17,6 +17,7 @@ from sparkmine.ml.regression import cross_products, fit_from_gram, linear, matri
 from sparkmine.operators.ordering import row_index
 from sparkmine.plans.claims import provider_features
 
+
 def _xy() -> tuple:
     """The two regression inputs and the response, as columns."""
     return F.col("x1"), F.col("x2"), F.col("y")
@@ -55,20 +56,28 @@ def ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnostics(data: DataFrame, fit) -> DataFrame:
+    """Per-row fit, leverage and deletion statistics; null where the fit leaves them undefined.
+
+    Deletion statistics need n > p + 1 rows (one residual degree of freedom
+    after removing a row); with fewer rows they come back null.
+    """
     X1, X2, Y = _xy()
     n, p = fit.n, fit.p
     pred = linear(fit.beta, [X1, X2])
     h = quadratic_form(fit.xtx_inv, [X1, X2])
-    s2 = fit.sse / (n - p)
     out = data.select(
         "provider_id", "y", pred.alias("predicted"), (Y - pred).alias("residual"), h.alias("leverage")
     )
     e, lev = F.col("residual"), F.col("leverage")
+    if n <= p + 1:
+        null = F.lit(None).cast("double")
+        return out.withColumn("rstudent", null).withColumn("cooks_d", null).withColumn("dffits", null)
+    s2 = fit.sse / (n - p)
     s_i2 = (F.lit(fit.sse) - e * e / (F.lit(1.0) - lev)) / F.lit(float(n - p - 1))
-    rstudent = e / (F.sqrt(s_i2) * F.sqrt(F.lit(1.0) - lev))
+    rstudent = F.try_divide(e, F.sqrt(s_i2) * F.sqrt(F.lit(1.0) - lev))
     return out.withColumn("rstudent", rstudent).withColumn(
-        "cooks_d", e * e * lev / (F.lit(p * s2) * (F.lit(1.0) - lev) * (F.lit(1.0) - lev))
-    ).withColumn("dffits", F.col("rstudent") * F.sqrt(lev / (F.lit(1.0) - lev)))
+        "cooks_d", F.try_divide(e * e * lev, F.lit(p * s2) * (F.lit(1.0) - lev) * (F.lit(1.0) - lev))
+    ).withColumn("dffits", F.col("rstudent") * F.sqrt(F.try_divide(lev, F.lit(1.0) - lev)))
 
 
 def influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +90,13 @@ def influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_outliers(data: DataFrame) -> DataFrame:
     g, n, fit = _fit(data)
     p = fit.p
-    if n <= p + 1:
-        raise ValueError("regression outliers need more than p + 1 rows")
     d = _diagnostics(data, fit)
-    cut = 2.0 * p / n
-    cls = F.concat(
+    cut = 2.0 * p / n if n else 0.0
+    cls = F.when(F.col("rstudent").isNotNull(), F.concat(
         F.when(F.col("rstudent") > 2, F.lit("high")).when(F.col("rstudent") < -2, F.lit("low")).otherwise(F.lit("mid")),
         F.lit("_"),
         F.when(F.col("leverage") > F.lit(cut), F.lit("leverage")).otherwise(F.lit("plain")),
-    )
+    ))
     d = d.withColumn("outlier_class", cls)
     high = row_index(
         d.where(F.col("rstudent") > 2).select("provider_id", "rstudent"),

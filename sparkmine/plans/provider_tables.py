@@ -26,6 +26,14 @@ def _payment() -> F.Column:
     return F.col("ave_medicare_payment")
 
 
+# DuckDB statement: per code the distinct row with the highest charge, lowest provider on ties.
+FIRST_PER_GROUP_SQL = """
+SELECT procedure_code, provider_id, name, state, num_service, ave_provider_charge, ave_medicare_payment FROM (
+  SELECT *, row_number() OVER (PARTITION BY procedure_code ORDER BY ave_provider_charge DESC, provider_id) AS r
+  FROM (SELECT DISTINCT * FROM provider_charges)) WHERE r = 1
+"""
+
+
 def first_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per procedure code the whole row of the provider charging most (ties: lowest provider_id).
 
@@ -62,6 +70,15 @@ def separate_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.distinct()
 
 
+# DuckDB statement: the 100 most expensive distinct charge rows.
+TOP_K_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, provider_id, procedure_code, ave_provider_charge FROM (
+  SELECT provider_id, procedure_code, ave_provider_charge,
+         row_number() OVER (ORDER BY ave_provider_charge DESC, provider_id, procedure_code) AS rank
+  FROM (SELECT DISTINCT * FROM provider_charges)) WHERE rank <= 100
+"""
+
+
 def top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most expensive charge rows."""
     d = distinct_charges(spark, data_dir)
