@@ -77,3 +77,19 @@ def pack_vector(long: DataFrame, ids: Sequence[str], prefix: str, name: str = "p
     return long.groupBy(*ids).agg(
         F.transform(F.sort_array(F.collect_list(F.struct(num.alias("i"), F.col("value").alias("v")))), lambda s: s["v"]).alias(name)
     )
+
+
+def concat_tagged(parts: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Append tables over the union of their columns, tagging each row with its part's name.
+
+    A column a part lacks is null on that part's rows; repeated rows are kept.
+    The appends are a narrow union: no part is re-read or shuffled.
+    """
+    out = None
+    for name, df in parts.items():
+        tagged = df.withColumn(tag, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("concat_tagged needs at least one part")
+    cols = [c for c in out.columns if c != tag]
+    return out.select(*cols, tag)

@@ -24,6 +24,14 @@ from sparkmine.sources.tables import read_table
 IDS = ["row_id", "household_id"]
 TARGET = "claim_amount"
 MEASURES = [f"var{i}" for i in range(1, 9)] + [f"nvvar{i}" for i in range(1, 5)]
+# Fields of one claim record held in a household's JSON document.
+CLAIM_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("vehicle", T.LongType()),
+        T.StructField("claim_amount", T.DoubleType()),
+    ]
+)
 CATEGORY_COLUMNS = ["blind_make", "blind_model", "blind_submodel"] + [f"cat{i}" for i in range(1, 13)] + ["nvcat"]
 
 

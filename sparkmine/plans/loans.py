@@ -6,12 +6,16 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmine.functions.keys import hash_uniform
 from sparkmine.ml.cluster import assign, fit_kmeans, relabel_by_centre
 from sparkmine.operators import features as fx
 from sparkmine.operators.ordering import join_null_safe, running_sums
 from sparkmine.operators.profile import group_quantiles, moments
+from sparkmine.operators.compare import compare_tables
+from sparkmine.session import output_dir
+from sparkmine.sources.files import read_inferred, read_xml, write_xml
 from sparkmine.sources.tables import read_table
 
 # Loan measures, in the order the profile and correlation reports use.
@@ -223,3 +227,32 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 100,
     mapping = relabel_by_centre(centres)
     ordered = centres[[old for old, _ in sorted(mapping.items(), key=lambda kv: kv[1])]]
     return assign(feats, "x", ordered, "cluster", "distance").select("loan_id", "cluster", "distance")
+
+
+# Declared schema of loan applications, used when reading exported copies back.
+LOAN_SCHEMA = (
+    "loan_id bigint, bad int, loan double, mortdue double, value double, reason string, job string, "
+    "yoj double, derog int, delinq int, clage double, ninq int, clno int, debtinc double"
+)
+
+
+def xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications written as XML (one ``loan`` element per row, nulls left out) and read back.
+
+    Reading applies the declared schema, so numeric text is coerced to the
+    source types; doubles survive exactly because they are written in their
+    shortest round-trip form.
+    """
+    path = output_dir(spark, "xml_round_trip")
+    write_xml(loans(spark, data_dir), path, row_tag="loan", root_tag="loans")
+    return read_xml(spark, path, "loan", T.StructType.fromDDL(LOAN_SCHEMA))
+
+
+def compare_snapshots(base: DataFrame, other: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Differences between two snapshots of loan applications keyed by ``loan_id``."""
+    return compare_tables(base, other, ["loan_id"], tolerance)
+
+
+def read_loan_export(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV export of loan applications with column types inferred from the values."""
+    return read_inferred(spark, path)

@@ -11,11 +11,17 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmine.operators import profile, reshape
 from sparkmine.operators.ordering import row_index, top_k as top_k_rows
-from sparkmine.plans.claims import distinct_charges, read_charges
+from sparkmine.plans.claims import all_procs, distinct_charges, read_charges
+from sparkmine.session import output_dir
+from sparkmine.sources.files import read_delimited, write_delimited
+from sparkmine.sources.keyed import upsert
+from sparkmine.sources.sinks import materialize as materialize_table
 from sparkmine.sources.tables import read_table
+from sparkmine.sources.text import read_lines, write_lines
 
 
 def _charge() -> F.Column:
@@ -269,3 +275,55 @@ def coerce_numeric(spark: SparkSession, data_dir: str, default: float = 99.0) ->
     text = F.regexp_replace(F.substring_index(F.col("procedure_code"), " - ", 1), r"\s", "")
     parsed = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     return cat.select("global_proc_id", F.coalesce(parsed, F.lit(default)).alias("code_number"))
+
+
+# Columns of the provider charge export and their declared types.
+CHARGE_EXPORT_SCHEMA = (
+    "provider_id bigint, name string, procedure_code string, num_service bigint, "
+    "ave_provider_charge double, ave_medicare_payment double"
+)
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider charges exported as quoted CSV (replacing earlier files) and read back under a declared schema."""
+    cols = [c.split(" ")[0] for c in CHARGE_EXPORT_SCHEMA.split(", ")]
+    path = output_dir(spark, "csv_round_trip")
+    write_delimited(read_charges(spark, data_dir).select(*cols), path)
+    return read_delimited(spark, path, T.StructType.fromDDL(CHARGE_EXPORT_SCHEMA))
+
+
+def write_ranked_lines(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The provider ids of the ``n`` most expensive charge rows, written one per line and read back numbered.
+
+    Only the ``n`` ranked values are written, as one file, so the single
+    writing task is bounded by ``n``, not by the table.
+    """
+    ranked = top_k(spark, data_dir, k=n)
+    path = output_dir(spark, "write_ranked_lines")
+    write_lines(ranked, "provider_id", [F.col("rank").asc()], path)
+    back = read_lines(spark, path, max_len=1 << 20)
+    return back.select(F.col("line_no").cast("int"), F.col("text").alias("value"))
+
+
+def materialize(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The all-procedures table at ``path``, built and written atomically only when no complete copy exists."""
+    target = path or output_dir(spark, "materialize_all_procs")
+    table = materialize_table(spark, target, lambda: all_procs(spark, data_dir))
+    return table.select("provider_id", "procedure_code", "global_proc_id")
+
+
+def charge_sources(spark: SparkSession, parts: dict[str, DataFrame]) -> DataFrame:
+    """Inpatient and outpatient charge extracts appended into one table tagged by ``source``."""
+    return reshape.concat_tagged(parts, "source")
+
+
+# Key of the provider charge table that takes batches by upsert.
+CHARGE_KEY = ["provider_id", "procedure_code"]
+
+
+def apply_charge_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
+    """Upsert each batch in order into the keyed charge table at ``path``; return the final table."""
+    out = None
+    for b in batches:
+        out = upsert(spark, path, b, CHARGE_KEY)
+    return out
