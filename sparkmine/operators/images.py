@@ -131,3 +131,37 @@ def rotate_about_centre(img: np.ndarray, degrees: float) -> np.ndarray:
 
     return (at(y0, x0) * (1 - fx) * (1 - fy) + at(y0, x0 + 1) * fx * (1 - fy)
             + at(y0 + 1, x0) * (1 - fx) * fy + at(y0 + 1, x0 + 1) * fx * fy)
+
+
+def patch_stride(width: int, height: int, tile: int, stride: int | None = None) -> int:
+    """Stride of a patch grid: floor(tile / 2) by default, capped at short side - tile, at least 1."""
+    s = tile // 2 if stride is None else stride
+    return max(1, min(s, min(width, height) - tile))
+
+
+def rotated_crop(img: np.ndarray, x: int, y: int, size: int, degrees: float) -> np.ndarray:
+    """The size x size square at (x, y) turned by ``degrees`` about its centre, sampled from the whole image.
+
+    Sampling the whole image (bilinear, zero outside) keeps real pixels in the
+    corners that a turned square sweeps in, instead of the blanks a rotation of
+    the cut square alone would leave.
+    """
+    if degrees == 0:
+        return img[y:y + size, x:x + size].astype(float)
+    h, w = img.shape
+    t = math.radians(degrees)
+    cy, cx = y + (size - 1) / 2.0, x + (size - 1) / 2.0
+    yy, xx = np.mgrid[y:y + size, x:x + size].astype(float)
+    sx = math.cos(t) * (xx - cx) + math.sin(t) * (yy - cy) + cx
+    sy = -math.sin(t) * (xx - cx) + math.cos(t) * (yy - cy) + cy
+    x0 = np.floor(sx).astype(int)
+    y0 = np.floor(sy).astype(int)
+    fx, fy = sx - x0, sy - y0
+    a = img.astype(float)
+
+    def at(r, c):
+        ok = (r >= 0) & (r < h) & (c >= 0) & (c < w)
+        return np.where(ok, a[np.clip(r, 0, h - 1), np.clip(c, 0, w - 1)], 0.0)
+
+    return (at(y0, x0) * (1 - fx) * (1 - fy) + at(y0, x0 + 1) * fx * (1 - fy)
+            + at(y0 + 1, x0) * (1 - fx) * fy + at(y0 + 1, x0 + 1) * fx * fy)

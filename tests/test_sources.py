@@ -133,12 +133,12 @@ def test_read_inferred_types(spark, scratch_dir):
 def test_natural_sort_against_python(spark):
     import re
 
-    from sparkmine.plans.photos import natural_key
+    from sparkmine.functions.keys import natural_sort_key
 
     # Made-up file names with digit runs, leading zeros and mixed case.
     names = ["img10.png", "img2.png", "img02.png", "img1.PNG", "Img3.png", "a.png", "img-1.png", "img", "10", "9b"]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "image_id long, orig_name string")
-    got = [r.orig_name for r in df.orderBy(natural_key(F.col("orig_name")), "image_id").collect()]
+    got = [r.orig_name for r in df.orderBy(natural_sort_key(F.col("orig_name")), "image_id").collect()]
 
     def key(s):
         out = []
