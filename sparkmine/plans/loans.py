@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.functions.keys import hash_uniform
+from sparkmine.ml import svm
 from sparkmine.ml.cluster import assign, fit_kmeans, relabel_by_centre
 from sparkmine.operators import features as fx
 from sparkmine.operators.ordering import join_null_safe, running_sums
@@ -256,3 +257,45 @@ def compare_snapshots(base: DataFrame, other: DataFrame, tolerance: float = 0.5)
 def read_loan_export(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV export of loan applications with column types inferred from the values."""
     return read_inferred(spark, path)
+
+
+# Inputs of the loan default SVM and of the multiclass job SVMs.
+DEFAULT_SVM_INPUTS = ["loan", "mortdue", "value", "yoj", "derog", "delinq", "clage", "ninq", "clno", "debtinc"]
+JOB_SVM_INPUTS = ["loan", "value", "yoj", "clage", "clno", "debtinc"]
+
+
+def svm_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel SVM for loan default over complete applications: decision value and class per row."""
+    return svm.binary_svm(loans(spark, data_dir), DEFAULT_SVM_INPUTS, "bad", ["loan_id"])
+
+
+def job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans(spark, data_dir).where(F.col("job").isNotNull())
+
+
+def svm_one_vs_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan job by one kernel SVM per level against the rest; the highest score wins."""
+    rows = job_rows(spark, data_dir)
+    return svm.OneVsRestSVM.fit(rows, JOB_SVM_INPUTS, "job").predict(rows, ["loan_id"])
+
+
+def svm_one_vs_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan job by majority vote over one kernel SVM per pair of levels."""
+    rows = job_rows(spark, data_dir)
+    return svm.PairwiseSVM.fit(rows, JOB_SVM_INPUTS, "job").vote(rows, ["loan_id"])
+
+
+def svm_dag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan job by walking the decision DAG of the pairwise kernel SVMs."""
+    rows = job_rows(spark, data_dir)
+    return svm.PairwiseSVM.fit(rows, JOB_SVM_INPUTS, "job").walk_dag(rows, ["loan_id"])
+
+
+def save_job_model(spark: SparkSession, train: DataFrame, path: str) -> None:
+    """Fit the pairwise job SVM on ``train`` and save it at ``path``."""
+    svm.PairwiseSVM.fit(train.where(F.col("job").isNotNull()), JOB_SVM_INPUTS, "job").save(spark, path)
+
+
+def score_with_saved_model(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Load the saved pairwise job SVM and vote on ``rows`` with its stored preparation."""
+    return svm.PairwiseSVM.load(spark, path).vote(rows, ["loan_id"])
