@@ -14,6 +14,7 @@ from sparkmine.ml.cluster import fit_kmeans, label_column, relabel_by_centre
 from sparkmine.operators.features import column_stats, zscore
 from sparkmine.operators.ordering import row_index
 from sparkmine.plans.claims import all_procs, provider_features, provider_wins
+from sparkmine.plans.digit_models import codes_and_error, fit_autoencoder
 from sparkmine.plans.provider_models import regression_data, regression_outliers
 from sparkmine.plans.provider_tables import keyword_flag
 
@@ -77,3 +78,16 @@ def provider_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("large_flag").cast("int"),
         )
     )
+
+
+def provider_autoencoder(spark: SparkSession, data_dir: str, rounds: int = 400) -> DataFrame:
+    """Autoencoder (50, 25, 2, 25, 50; tanh, linear code and output; decay 0.1) on z-scored provider profiles.
+
+    Returns each provider's 2-D code and its mean squared reconstruction error.
+    """
+    profile = provider_features(spark, data_dir)
+    stats = column_stats(profile, DISTANCE_FEATURES)
+    z = F.array(*[F.coalesce(zscore(F.col(c), stats[c]["mean"], stats[c]["sd"]), F.lit(0.0)) for c in DISTANCE_FEATURES])
+    rows = profile.select("provider_id", z.alias("z")).cache()
+    net = fit_autoencoder(rows, F.col("z"), F.col("z"), (50, 25, 2, 25, 50), decay=0.1, rounds=rounds)
+    return codes_and_error(net, rows, F.col("z"), F.col("z"), ["provider_id"], "reconstruction_error")
