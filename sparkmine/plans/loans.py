@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.functions.keys import hash_uniform
-from sparkmine.ml import svm
+from sparkmine.ml import bayes, svm
 from sparkmine.ml.cluster import assign, fit_kmeans, relabel_by_centre
 from sparkmine.operators import features as fx
 from sparkmine.operators.ordering import join_null_safe, running_sums
@@ -17,6 +17,7 @@ from sparkmine.operators.profile import group_quantiles, moments
 from sparkmine.operators.compare import compare_tables
 from sparkmine.session import output_dir
 from sparkmine.sources.files import read_inferred, read_xml, write_xml
+from sparkmine.sources.sinks import write_job_table
 from sparkmine.sources.tables import read_table
 
 # Loan measures, in the order the profile and correlation reports use.
@@ -299,3 +300,90 @@ def save_job_model(spark: SparkSession, train: DataFrame, path: str) -> None:
 def score_with_saved_model(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Load the saved pairwise job SVM and vote on ``rows`` with its stored preparation."""
     return svm.PairwiseSVM.load(spark, path).vote(rows, ["loan_id"])
+
+
+# ---------------------------------------------------------------- Bayesian network classifiers
+
+def bayes_data(d: DataFrame, bins: int = 5) -> tuple[DataFrame, list[str]]:
+    """(loan_id, _c, binned measures, reason, job) as categories; missing is its own category."""
+    binned = fx.equal_width_bins(d, MEASURES, bins)
+    inputs = {**binned, "reason": F.col("reason"), "job": F.col("job")}
+    return bayes.categorical(d, inputs, "bad", ["loan_id"]), list(inputs)
+
+
+def _bayes_scores(spark: SparkSession, data_dir: str, structure: str) -> DataFrame:
+    data, names = bayes_data(loans(spark, data_dir))
+    data = data.cache()
+    net = bayes.BayesNet.fit(data, names, "_c", structure)
+    p = net.posterior()
+    return data.select("loan_id", p.alias("p_bad")).withColumn("predicted", F.when(F.col("p_bad") >= 0.5, 1).otherwise(0))
+
+
+def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical naive Bayes for loan default over binned measures, reason and job."""
+    return _bayes_scores(spark, data_dir, "naive")
+
+
+def tan_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree-augmented naive Bayes: inputs also depend on one other input along a Chow-Liu tree."""
+    return _bayes_scores(spark, data_dir, "tree_augmented")
+
+
+def parent_child_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network over the inputs that the G-test finds dependent on loan default, as its children."""
+    return _bayes_scores(spark, data_dir, "parent_child")
+
+
+def markov_blanket_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markov-blanket network: the dependent inputs plus a tree of links among them."""
+    return _bayes_scores(spark, data_dir, "markov_blanket")
+
+
+def fit_bayes_structures(spark: SparkSession, data_dir: str) -> tuple[list[dict], "bayes.BayesNet", DataFrame]:
+    """Fit the four structures on the training part and measure each on the validation part."""
+    data, names = bayes_data(loans(spark, data_dir))
+    data = data.withColumn("_valid", hash_uniform("loan_id", 12345) < 0.3).cache()
+    train, valid = data.where(~F.col("_valid")), data.where(F.col("_valid"))
+    results, nets = [], {}
+    for s in bayes.STRUCTURES:
+        net = bayes.BayesNet.fit(train, names, "_c", s)
+        nets[s] = net
+        miss = valid.select(((net.posterior() >= 0.5).cast("int") != F.col("_c")).cast("double").alias("m")).agg(
+            F.avg("m")).first()[0]
+        results.append({"structure": s, "misclassification": miss, "n_edges": len(net.edges)})
+    best = min(range(len(results)), key=lambda i: (results[i]["misclassification"], i))
+    for i, r in enumerate(results):
+        r["chosen"] = int(i == best)
+    return results, nets[results[best]["structure"]], train
+
+
+def best_bayes_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four structures' validation errors; the chosen network's edges and input importance are written."""
+    results, net, _ = fit_bayes_structures(spark, data_dir)
+    edges = spark.createDataFrame(net.edges, "parent string, child string")
+    write_job_table(spark, edges.select(F.when(F.col("parent") == "_c", "bad").otherwise(F.col("parent")).alias("parent"),
+                                        "child"), "best_bayes_network", "edges")
+    importance = spark.createDataFrame(
+        [(v, net.counts.mutual_information(v), int(v in net.inputs)) for v in net.counts.levels],
+        "input string, mutual_information double, in_network int")
+    write_job_table(spark, importance, "best_bayes_network", "variable_importance")
+    return spark.createDataFrame(
+        [(r["structure"], r["misclassification"], r["n_edges"], r["chosen"]) for r in results],
+        "structure string, misclassification double, n_edges int, chosen int")
+
+
+def network_link_table(edges: DataFrame, target: str) -> DataFrame:
+    """Numbered distinct links (by parent, then child) and one row per distinct node typed TARGET or INPUT."""
+    links = edges.select("parent", "child").distinct()
+    numbered = links.withColumn("link_id", F.row_number().over(Window.orderBy("parent", "child")).cast("int"))
+    nodes = links.select(F.col("parent").alias("n")).union(links.select(F.col("child").alias("n"))).distinct()
+    node_rows = nodes.select(F.lit(None).cast("int").alias("link_id"), F.col("n").alias("parent"), F.col("n").alias("child"),
+                             F.when(F.col("n") == target, "TARGET").otherwise("INPUT").alias("node_type"))
+    return numbered.select("link_id", "parent", "child", F.lit(None).cast("string").alias("node_type")).unionByName(node_rows)
+
+
+def network_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link and node tables of the chosen loan default network."""
+    _, net, _ = fit_bayes_structures(spark, data_dir)
+    edges = spark.createDataFrame([("bad" if p == "_c" else p, c) for p, c in net.edges], "parent string, child string")
+    return network_link_table(edges, "bad")
