@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -387,3 +389,50 @@ def network_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     _, net, _ = fit_bayes_structures(spark, data_dir)
     edges = spark.createDataFrame([("bad" if p == "_c" else p, c) for p, c in net.edges], "parent string, child string")
     return network_link_table(edges, "bad")
+
+
+# ---------------------------------------------------------------- model tuning
+
+def _tuning_frame(d: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Numeric inputs with missing values as the column mean plus a missing flag, and indexed categories."""
+    stats = fx.column_stats(d, NUMERIC_INPUTS)
+    cols = []
+    for c in NUMERIC_INPUTS:
+        m = stats[c]["mean"] or 0.0
+        cols += [F.coalesce(F.col(c).cast("double"), F.lit(m)).alias(c), F.col(c).isNull().cast("double").alias(f"{c}_missing")]
+    cats = [F.coalesce(F.col(c), F.lit("_MISSING_")).alias(c) for c in CATEGORIES]
+    return d.select("loan_id", F.col("bad").cast("double").alias("bad"), *cols, *cats), \
+        [c for c in NUMERIC_INPUTS] + [f"{c}_missing" for c in NUMERIC_INPUTS]
+
+
+def tune_model(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Search random forest (trees x depth) and linear SVM (regularisation) settings for loan default.
+
+    Each setting is fitted on the training part and scored by area under the
+    ROC curve on the validation part (hash split of loan_id, 30%); best = 1
+    marks the highest AUC per model family.
+    """
+    frame, numeric = _tuning_frame(loans(spark, data_dir))
+    frame = frame.withColumn("_valid", hash_uniform("loan_id", seed) < 0.3).cache()
+    train, valid = frame.where(~F.col("_valid")), frame.where(F.col("_valid"))
+    index = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_idx" for c in CATEGORIES], handleInvalid="keep")
+    onehot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES],
+                           handleInvalid="keep")
+    assemble = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORIES], outputCol="raw")
+    scale = StandardScaler(inputCol="raw", outputCol="features")
+    evaluator = BinaryClassificationEvaluator(labelCol="bad", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    settings = [("random_forest", f"num_trees={t},max_depth={d}",
+                 RandomForestClassifier(labelCol="bad", featuresCol="features", numTrees=t, maxDepth=d, seed=seed))
+                for t in (20, 60) for d in (4, 8)]
+    settings += [("linear_svm", f"reg_param={r}", LinearSVC(labelCol="bad", featuresCol="features", regParam=r, maxIter=50))
+                 for r in (0.001, 0.01, 0.1)]
+    rows = []
+    for family, setting, est in settings:
+        model = Pipeline(stages=[index, onehot, assemble, scale, est]).fit(train)
+        rows.append((family, setting, float(evaluator.evaluate(model.transform(valid)))))
+    best = {}
+    for family, setting, auc in rows:
+        if family not in best or auc > best[family][1]:
+            best[family] = (setting, auc)
+    return spark.createDataFrame([(f, s, a, int(best[f][0] == s)) for f, s, a in rows],
+                                 "model string, setting string, auc double, best int")
