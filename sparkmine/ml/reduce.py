@@ -19,18 +19,38 @@ from pyspark.sql import types as T
 def sparse_gram(entries: DataFrame, row: str, col: str, value: str) -> tuple[np.ndarray, list]:
     """A'A of a long sparse matrix (row, col, value) and the ordered column labels.
 
-    Column pairs are formed per row by a self-join; the join key is the row id
-    and each row holds at most d entries, so a busy row adds at most d^2 pairs.
+    The column labels come from a fixed, bounded domain (a catalog), so A'A is
+    d x d. Entries are grouped per row (a row holds at most d entries), each
+    Arrow batch of rows becomes a dense block whose cross product is summed
+    inside the task, and the per-task d x d sums are tree-reduced. No list of
+    column pairs is ever emitted, so a busy row costs arithmetic, not rows.
     """
-    a = entries.select(F.col(row).alias("r"), F.col(col).alias("i"), F.col(value).cast("double").alias("a"))
-    b = a.select("r", F.col("i").alias("j"), F.col("a").alias("b"))
-    g = a.join(b, "r").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("g")).collect()
-    labels = sorted({r["i"] for r in g})
+    labels = sorted(r[0] for r in entries.select(col).where(F.col(col).isNotNull()).distinct().collect())
     pos = {v: k for k, v in enumerate(labels)}
-    m = np.zeros((len(labels), len(labels)))
-    for r in g:
-        m[pos[r["i"]], pos[r["j"]]] = r["g"]
-    return m, labels
+    d = len(labels)
+    if d == 0:
+        return np.zeros((0, 0)), labels
+    bc = entries.sparkSession.sparkContext.broadcast(pos)
+    rows = entries.where(F.col(col).isNotNull()).groupBy(row).agg(
+        F.collect_list(F.struct(F.col(col).alias("c"), F.col(value).cast("double").alias("a"))).alias("e"))
+
+    def part(batches):
+        where = bc.value
+        acc = np.zeros((d, d))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            block = np.zeros((len(pdf), d))
+            for r, ents in enumerate(pdf["e"]):
+                for ent in ents:
+                    block[r, where[ent["c"]]] += 0.0 if ent["a"] is None else ent["a"]
+            acc += block.T @ block
+        yield pd.DataFrame({"g": [acc.tobytes()]})
+
+    parts = rows.select("e").mapInPandas(part, "g binary")
+    total = parts.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(lambda a, b: a + b, depth=2)
+    bc.unpersist()
+    return np.asarray(total).reshape(d, d), labels
 
 
 def orient(vectors: np.ndarray) -> np.ndarray:
