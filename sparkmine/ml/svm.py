@@ -8,8 +8,10 @@ lambda = 1 / (C n), no standardization and no separate intercept (the
 constant feature carries it). Each fit is a distributed MLlib job; only the
 weight vectors (d(d+3)/2 + 1 numbers per model) reach the driver.
 
-Multiclass models score every pairwise or one-vs-rest model in one
-projection: margins are plain column expressions over the feature map, so
+The binary fits of a multiclass model are independent, so they are
+submitted from a few driver threads and run side by side (as MLlib's
+cross-validation does with its ``parallelism``). Multiclass models score
+every pairwise or one-vs-rest model in one projection: margins are plain column expressions over the feature map, so
 scoring stays in whole-stage code generation with no per-model pass over
 the data.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -73,6 +76,14 @@ class Prepared:
         return feature_map([zscore(F.col(c), m, s) for c, m, s in zip(self.inputs, self.means, self.sds)])
 
 
+def _concurrently(fn, items, parallelism: int) -> list:
+    """``fn`` over ``items`` from a few driver threads, so small Spark fit jobs share the cluster."""
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def fit_weights(df: DataFrame, phi: Sequence[Column], positive: Column, c: float = 1.0, max_iter: int = 25,
                 tol: float = 1e-6) -> np.ndarray:
     """Weights of one kernel SVM separating rows where ``positive`` holds from the rest."""
@@ -104,16 +115,21 @@ class PairwiseSVM:
         return [(i, j) for i in range(n) for j in range(i + 1, n)]
 
     @classmethod
-    def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25) -> "PairwiseSVM":
+    def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25,
+            parallelism: int = 4) -> "PairwiseSVM":
         rows = df.where(F.col(target).isNotNull())
         prep = Prepared.fit(rows, inputs)
         rows = prep.complete(rows).cache()
         levels = sorted(r[0] for r in rows.select(target).distinct().collect())
         model = cls(prep, target, levels)
         phi = prep.phi()
-        for i, j in model.pairs:
+
+        def one(pair):
+            i, j = pair
             two = rows.where(F.col(target).isin(levels[i], levels[j]))
-            model.weights[(i, j)] = fit_weights(two, phi, F.col(target) == levels[i], c, max_iter)
+            return pair, fit_weights(two, phi, F.col(target) == levels[i], c, max_iter)
+
+        model.weights.update(_concurrently(one, model.pairs, parallelism))
         rows.unpersist()
         return model
 
@@ -189,13 +205,16 @@ class OneVsRestSVM:
     weights: list[np.ndarray] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25) -> "OneVsRestSVM":
+    def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25,
+            parallelism: int = 4) -> "OneVsRestSVM":
         rows = df.where(F.col(target).isNotNull())
         prep = Prepared.fit(rows, inputs)
         rows = prep.complete(rows).cache()
         levels = sorted(r[0] for r in rows.select(target).distinct().collect())
         phi = prep.phi()
-        weights = [fit_weights(rows, phi, F.col(target) == lv, c, max_iter) for lv in levels]
+        fitted = dict(_concurrently(lambda lv: (lv, fit_weights(rows, phi, F.col(target) == lv, c, max_iter)),
+                                    levels, parallelism))
+        weights = [fitted[lv] for lv in levels]
         rows.unpersist()
         return cls(prep, target, levels, weights)
 
