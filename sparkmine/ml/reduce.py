@@ -26,28 +26,31 @@ def sparse_gram(entries: DataFrame, row: str, col: str, value: str) -> tuple[np.
     column pairs is ever emitted, so a busy row costs arithmetic, not rows.
     """
     labels = sorted(r[0] for r in entries.select(col).where(F.col(col).isNotNull()).distinct().collect())
-    pos = {v: k for k, v in enumerate(labels)}
     d = len(labels)
     if d == 0:
         return np.zeros((0, 0)), labels
-    bc = entries.sparkSession.sparkContext.broadcast(pos)
+    bc = entries.sparkSession.sparkContext.broadcast(np.asarray(labels))
+    # Both lists are filled from the same rows in the same order, so their positions line up.
     rows = entries.where(F.col(col).isNotNull()).groupBy(row).agg(
-        F.collect_list(F.struct(F.col(col).alias("c"), F.col(value).cast("double").alias("a"))).alias("e"))
+        F.collect_list(F.col(col)).alias("c"),
+        F.collect_list(F.coalesce(F.col(value).cast("double"), F.lit(0.0))).alias("a"))
 
     def part(batches):
-        where = bc.value
+        sorted_labels = bc.value
         acc = np.zeros((d, d))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
+            sizes = pdf["c"].map(len).to_numpy()
+            which = np.repeat(np.arange(len(pdf)), sizes)
+            cols = np.searchsorted(sorted_labels, np.concatenate(pdf["c"].to_numpy()))
+            vals = np.concatenate(pdf["a"].to_numpy()).astype(np.float64)
             block = np.zeros((len(pdf), d))
-            for r, ents in enumerate(pdf["e"]):
-                for ent in ents:
-                    block[r, where[ent["c"]]] += 0.0 if ent["a"] is None else ent["a"]
+            np.add.at(block, (which, cols), vals)
             acc += block.T @ block
         yield pd.DataFrame({"g": [acc.tobytes()]})
 
-    parts = rows.select("e").mapInPandas(part, "g binary")
+    parts = rows.select("c", "a").mapInPandas(part, "g binary")
     total = parts.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(lambda a, b: a + b, depth=2)
     bc.unpersist()
     return np.asarray(total).reshape(d, d), labels
