@@ -86,7 +86,8 @@ def equal_width_bins(df: DataFrame, cols: Sequence[str], bins: int = 5) -> dict[
             out[c] = F.when(x.isNotNull(), F.lit(1))
         else:
             w = (hi - lo) / bins
-            out[c] = F.least(F.floor((x - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins)).cast("int")
+            # least() skips nulls, so a missing value is kept missing explicitly.
+            out[c] = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins))).cast("int")
     return out
 
 

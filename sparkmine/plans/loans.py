@@ -156,6 +156,60 @@ def correlation_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "x string, y string, r double, n_pairs bigint")
 
 
+# DuckDB statement: five equal-width bins per loan measure, in long form.
+BIN_NUMERIC_SQL = """
+SELECT loan_id, 'loan' AS column_name,
+  CAST(CASE WHEN loan IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN loan = mx THEN 5
+            ELSE floor((loan - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(loan) AS mn, max(loan) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'mortdue' AS column_name,
+  CAST(CASE WHEN mortdue IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN mortdue = mx THEN 5
+            ELSE floor((mortdue - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(mortdue) AS mn, max(mortdue) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'value' AS column_name,
+  CAST(CASE WHEN value IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN value = mx THEN 5
+            ELSE floor((value - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(value) AS mn, max(value) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'yoj' AS column_name,
+  CAST(CASE WHEN yoj IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN yoj = mx THEN 5
+            ELSE floor((yoj - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(yoj) AS mn, max(yoj) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'derog' AS column_name,
+  CAST(CASE WHEN derog IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN derog = mx THEN 5
+            ELSE floor((derog - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(derog) AS mn, max(derog) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'delinq' AS column_name,
+  CAST(CASE WHEN delinq IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN delinq = mx THEN 5
+            ELSE floor((delinq - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(delinq) AS mn, max(delinq) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'clage' AS column_name,
+  CAST(CASE WHEN clage IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN clage = mx THEN 5
+            ELSE floor((clage - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(clage) AS mn, max(clage) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'ninq' AS column_name,
+  CAST(CASE WHEN ninq IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN ninq = mx THEN 5
+            ELSE floor((ninq - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(ninq) AS mn, max(ninq) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'clno' AS column_name,
+  CAST(CASE WHEN clno IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN clno = mx THEN 5
+            ELSE floor((clno - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(clno) AS mn, max(clno) AS mx FROM loan_applications)
+UNION ALL
+SELECT loan_id, 'debtinc' AS column_name,
+  CAST(CASE WHEN debtinc IS NULL THEN NULL WHEN mx = mn THEN 1 WHEN debtinc = mx THEN 5
+            ELSE floor((debtinc - mn) / ((mx - mn) / 5.0)) + 1 END AS INTEGER) AS bin
+FROM loan_applications, (SELECT min(debtinc) AS mn, max(debtinc) AS mx FROM loan_applications)
+"""
+
+
 def bin_numeric(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     """Equal-width bins of each measure, long form."""
     d = loans(spark, data_dir)

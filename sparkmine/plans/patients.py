@@ -143,6 +143,22 @@ def usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return act
 
 
+# DuckDB statement: billing activity per patient with demographics and review status.
+PATIENT_USAGE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM patient_procedures),
+act AS (SELECT id, count(*) AS n_rows, count(DISTINCT global_proc_id) AS n_procs,
+               sum(coalesce("count", 0)) AS total_count, min(service_date) AS first_service,
+               max(service_date) AS last_service,
+               count(*) FILTER (WHERE received_at > service_date + INTERVAL 90 DAY) AS late_rows
+        FROM d GROUP BY id),
+ids AS (SELECT id FROM patients UNION SELECT id FROM d)
+SELECT ids.id, coalesce(n_rows, 0) AS n_rows, coalesce(n_procs, 0) AS n_procs, coalesce(total_count, 0) AS total_count,
+       first_service, last_service, coalesce(late_rows, 0) AS late_rows, p.gender, p.age, p.income,
+       CAST(EXISTS (SELECT 1 FROM reviewed_patients r WHERE r.id = ids.id) AS INTEGER) AS review_flag
+FROM ids LEFT JOIN act USING (id) LEFT JOIN patients p USING (id)
+"""
+
+
 def patient_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing activity per patient joined with demographics and review status."""
     p = read_table(spark, data_dir, "patients")
