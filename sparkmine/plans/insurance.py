@@ -24,6 +24,13 @@ from sparkmine.sources.tables import read_table
 IDS = ["row_id", "household_id"]
 TARGET = "claim_amount"
 MEASURES = [f"var{i}" for i in range(1, 9)] + [f"nvvar{i}" for i in range(1, 5)]
+# Every column of the policy claim table, in table order.
+CLAIM_COLUMNS = (
+    ["row_id", "household_id", "vehicle", "calendar_year", "model_year", "ordcat", "blind_make", "blind_model",
+     "blind_submodel"] + [f"cat{i}" for i in range(1, 13)] + ["nvcat"] + [f"var{i}" for i in range(1, 9)]
+    + [f"nvvar{i}" for i in range(1, 5)] + ["claim_amount"]
+)
+
 # Fields of one claim record held in a household's JSON document.
 CLAIM_RECORD_SCHEMA = T.StructType(
     [
@@ -254,6 +261,14 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, role string, level string")
 
 
+# DuckDB statement: exact distinct and null counts of every policy claim column.
+COUNT_LEVELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT \"{c}\") AS n_distinct, count(*) - count(\"{c}\") AS n_null "
+    "FROM policy_claims"
+    for c in CLAIM_COLUMNS
+)
+
+
 def count_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct non-null values and null rows of every column."""
     d = claims(spark, data_dir)

@@ -33,6 +33,13 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_applications")
 
 
+# DuckDB statement: column means for missing numbers, an explicit level for missing text.
+IMPUTE_SIMPLE_SQL = """
+SELECT loan_id, bad, coalesce(CAST(loan AS DOUBLE), (SELECT avg(loan) FROM loan_applications)) AS loan, coalesce(CAST(mortdue AS DOUBLE), (SELECT avg(mortdue) FROM loan_applications)) AS mortdue, coalesce(CAST(value AS DOUBLE), (SELECT avg(value) FROM loan_applications)) AS value, CASE WHEN reason IS NULL OR trim(reason) = '' THEN '_MISSING_' ELSE reason END AS reason, CASE WHEN job IS NULL OR trim(job) = '' THEN '_MISSING_' ELSE job END AS job, coalesce(CAST(yoj AS DOUBLE), (SELECT avg(yoj) FROM loan_applications)) AS yoj, coalesce(CAST(derog AS DOUBLE), (SELECT avg(derog) FROM loan_applications)) AS derog, coalesce(CAST(delinq AS DOUBLE), (SELECT avg(delinq) FROM loan_applications)) AS delinq, coalesce(CAST(clage AS DOUBLE), (SELECT avg(clage) FROM loan_applications)) AS clage, coalesce(CAST(ninq AS DOUBLE), (SELECT avg(ninq) FROM loan_applications)) AS ninq, coalesce(CAST(clno AS DOUBLE), (SELECT avg(clno) FROM loan_applications)) AS clno, coalesce(CAST(debtinc AS DOUBLE), (SELECT avg(debtinc) FROM loan_applications)) AS debtinc
+FROM loan_applications
+"""
+
+
 def impute_simple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column mean for missing numbers; '_MISSING_' for missing or blank categories."""
     d = loans(spark, data_dir)

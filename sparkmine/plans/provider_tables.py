@@ -69,6 +69,13 @@ def melt_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.melt_cast(means, ["provider_id"], "proc_type", ["charge", "payment"], ["IN", "OUT"])
 
 
+# DuckDB statement: state and city cut from fixed positions of the region label.
+SEPARATE_FIXED_SQL = """
+SELECT provider_id, substr(ref_region, 1, 2) AS region_state, substr(ref_region, 6, 40) AS region_city
+FROM (SELECT DISTINCT provider_id, ref_region FROM provider_charges)
+"""
+
+
 def separate_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region label 'ST - City' split by fixed positions into state and city."""
     d = read_charges(spark, data_dir).select("provider_id", "ref_region").distinct()
@@ -249,6 +256,16 @@ def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("provider_id", large_center_flag(F.col("name")).cast("int").alias("large_flag"))
 
 
+# DuckDB statement: dense keys over the codes of both tables in binary order, with fact row counts.
+SURROGATE_KEYS_SQL = """
+WITH codes AS (SELECT procedure_code FROM provider_charges UNION SELECT procedure_code FROM procedure_catalog)
+SELECT c.procedure_code, CAST(row_number() OVER (ORDER BY c.procedure_code COLLATE "C") AS INTEGER) AS proc_key,
+       (SELECT count(*) FROM provider_charges f WHERE f.procedure_code = c.procedure_code) AS n_fact_rows,
+       CAST(EXISTS (SELECT 1 FROM procedure_catalog k WHERE k.procedure_code = c.procedure_code) AS INTEGER) AS in_catalog
+FROM codes c
+"""
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense integer key per procedure code seen in charges or the catalog, in binary order."""
     facts = read_charges(spark, data_dir).groupBy("procedure_code").agg(F.count(F.lit(1)).alias("n_fact_rows"))
@@ -269,6 +286,15 @@ def separate_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("global_proc_id", "proc_type", "code_number", "description")
 
 
+# DuckDB statement: the number at the front of each catalog code, 99 when it does not parse.
+COERCE_NUMERIC_SQL = """
+SELECT global_proc_id,
+       coalesce(TRY_CAST(regexp_replace(split_part(procedure_code, ' - ', 1), '\\s', '', 'g') AS DOUBLE), 99.0)
+         AS code_number
+FROM procedure_catalog
+"""
+
+
 def coerce_numeric(spark: SparkSession, data_dir: str, default: float = 99.0) -> DataFrame:
     """The number before ' - ' in each catalog code, blanks removed; the default when invalid."""
     cat = read_table(spark, data_dir, "procedure_catalog")
