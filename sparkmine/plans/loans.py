@@ -259,6 +259,13 @@ def univariate(spark: SparkSession, data_dir: str) -> DataFrame:
                       "q1", "median", "q3")
 
 
+# DuckDB statement: the same predicate under SQL null logic.
+FILTER_ROWS_SQL = """
+SELECT loan_id, bad, job, debtinc, delinq FROM loan_applications
+WHERE (debtinc > 40 OR delinq >= 2) AND job NOT IN ('Mgr', 'ProfExe') AND value IS NOT NULL
+"""
+
+
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparisons, AND/OR, NOT IN and a missing test under SQL null logic."""
     d = loans(spark, data_dir)

@@ -73,6 +73,13 @@ def patient_history_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_job_table(spark, history_encoding(spark, data_dir), "patient_history_encode", "patient_history_std")
 
 
+# DuckDB statement: constants in place of missing demographics.
+FILL_MISSING_SQL = """
+SELECT id, coalesce(gender, 'U') AS gender, coalesce(age, 'unknown') AS age, coalesce(income, 'unknown') AS income
+FROM patients
+"""
+
+
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constant replacements for missing demographics."""
     p = read_table(spark, data_dir, "patients")

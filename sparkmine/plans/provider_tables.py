@@ -114,6 +114,16 @@ def _ln(c):
     return F.when(c > 0, F.log(c))
 
 
+# DuckDB statement: natural logs of the positive charge, payment and service counts.
+LOG_TRANSFORM_SQL = """
+SELECT provider_id, procedure_code,
+       CASE WHEN ave_provider_charge > 0 THEN ln(ave_provider_charge) END AS log_charge,
+       CASE WHEN ave_medicare_payment > 0 THEN ln(ave_medicare_payment) END AS log_payment,
+       CASE WHEN num_service > 0 THEN ln(num_service) END AS log_services
+FROM (SELECT DISTINCT * FROM provider_charges)
+"""
+
+
 def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural logs of charge, payment and services (null for non-positive input)."""
     d = distinct_charges(spark, data_dir)
@@ -134,6 +144,18 @@ def routes() -> list[tuple[str, F.Column]]:
     ]
 
 
+# DuckDB statement: every (route, row) pair whose condition holds.
+ROUTE_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM provider_charges)
+SELECT DISTINCT route, provider_id, procedure_code FROM (
+  SELECT 'inpatient' AS route, provider_id, procedure_code FROM d WHERE proc_type = 'IN'
+  UNION ALL SELECT 'outpatient', provider_id, procedure_code FROM d WHERE proc_type = 'OUT'
+  UNION ALL SELECT 'no_payment', provider_id, procedure_code FROM d WHERE ave_medicare_payment IS NULL
+  UNION ALL SELECT 'payment_above_charge', provider_id, procedure_code FROM d WHERE ave_medicare_payment > ave_provider_charge
+  UNION ALL SELECT 'no_region', provider_id, procedure_code FROM d WHERE ref_region IS NULL)
+"""
+
+
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row goes to every named route whose condition holds (one pass, no re-scan per route)."""
     d = distinct_charges(spark, data_dir)
@@ -149,6 +171,17 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_index(d, order, "position").select("position", "state", "ave_medicare_payment", "provider_id", "procedure_code")
 
 
+# DuckDB statement: payment ratio, total charge and price band per distinct charge row.
+DERIVE_COLUMNS_SQL = """
+SELECT provider_id, procedure_code,
+       CASE WHEN ave_provider_charge <> 0 THEN ave_medicare_payment / ave_provider_charge END AS pay_ratio,
+       ave_provider_charge * num_service AS total_charge,
+       CASE WHEN ave_provider_charge >= 10000 THEN 'high' WHEN ave_provider_charge >= 1000 THEN 'mid' ELSE 'low' END
+         AS band
+FROM (SELECT DISTINCT * FROM provider_charges)
+"""
+
+
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment ratio, total charge and a price band per provider and procedure."""
     d = distinct_charges(spark, data_dir)
