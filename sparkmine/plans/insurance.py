@@ -276,6 +276,39 @@ def count_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("column_name", F.col("n_levels").cast("long").alias("n_distinct"), F.col("n_missing").cast("long").alias("n_null"))
 
 
+# DuckDB statement: one-way frequencies with percentages, null as its own level.
+FREQUENCY_SQL = """
+SELECT column_name, level, n, 100.0 * n / (SELECT count(*) FROM policy_claims) AS percent FROM (
+SELECT 'cat1' AS column_name, CAST(cat1 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat1
+UNION ALL
+SELECT 'cat2' AS column_name, CAST(cat2 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat2
+UNION ALL
+SELECT 'cat3' AS column_name, CAST(cat3 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat3
+UNION ALL
+SELECT 'cat4' AS column_name, CAST(cat4 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat4
+UNION ALL
+SELECT 'cat5' AS column_name, CAST(cat5 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat5
+UNION ALL
+SELECT 'cat6' AS column_name, CAST(cat6 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat6
+UNION ALL
+SELECT 'cat7' AS column_name, CAST(cat7 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat7
+UNION ALL
+SELECT 'cat8' AS column_name, CAST(cat8 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat8
+UNION ALL
+SELECT 'cat9' AS column_name, CAST(cat9 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat9
+UNION ALL
+SELECT 'cat10' AS column_name, CAST(cat10 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat10
+UNION ALL
+SELECT 'cat11' AS column_name, CAST(cat11 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat11
+UNION ALL
+SELECT 'cat12' AS column_name, CAST(cat12 AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY cat12
+UNION ALL
+SELECT 'nvcat' AS column_name, CAST(nvcat AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY nvcat
+UNION ALL
+SELECT 'blind_make' AS column_name, CAST(blind_make AS VARCHAR) AS level, count(*) AS n FROM policy_claims GROUP BY blind_make)
+"""
+
+
 def frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way frequencies with percentages of the category columns (null is a level)."""
     d = claims(spark, data_dir)
@@ -304,6 +337,15 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(d, ["household_id", "vehicle", "row_id"], "row_number").select("row_id", "row_number")
 
 
+# DuckDB statement: each household's last row by vehicle and row_id, with its ordinal.
+LAST_PER_GROUP_SQL = """
+SELECT household_id, row_id, vehicle, claim_amount, n AS ordinal FROM (
+  SELECT *, row_number() OVER (PARTITION BY household_id ORDER BY vehicle DESC, row_id DESC) AS r,
+         count(*) OVER (PARTITION BY household_id) AS n
+  FROM policy_claims) WHERE r = 1
+"""
+
+
 def last_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's last row by vehicle and row id, with its ordinal (a partial aggregate)."""
     d = claims(spark, data_dir)

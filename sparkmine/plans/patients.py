@@ -324,6 +324,13 @@ def semi_join_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", F.col("seq").cast("long"), "global_proc_id", "service_date", "count")
 
 
+# DuckDB statement: every billed row with its catalog code and type.
+STRICT_LOOKUP_SQL = """
+SELECT q.id, q.global_proc_id, q.service_date, q."count", c.procedure_code, c.proc_type
+FROM patient_procedures q JOIN procedure_catalog c ON c.global_proc_id = q.global_proc_id
+"""
+
+
 def strict_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog code and type for every billed row; fails when a lookup is missing or ambiguous."""
     pp = procedures(spark, data_dir)

@@ -54,6 +54,15 @@ def first_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("procedure_code", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+# DuckDB statement: the three charge measures of each distinct row as (name, value) rows.
+MELT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM provider_charges)
+SELECT provider_id, procedure_code, 'num_service' AS _DIM_, CAST(num_service AS DOUBLE) AS _MEASURE_ FROM d
+UNION ALL SELECT provider_id, procedure_code, 'ave_provider_charge', ave_provider_charge FROM d
+UNION ALL SELECT provider_id, procedure_code, 'ave_medicare_payment', ave_medicare_payment FROM d
+"""
+
+
 def melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge measures to rows: one per provider, procedure and measure (nulls kept)."""
     d = distinct_charges(spark, data_dir)
@@ -164,6 +173,15 @@ def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.distinct()
 
 
+# DuckDB statement: every row numbered under the mixed-direction order.
+SORT_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY state ASC NULLS FIRST, ave_medicare_payment DESC NULLS LAST, provider_id,
+                          procedure_code) AS position,
+       state, ave_medicare_payment, provider_id, procedure_code
+FROM provider_charges
+"""
+
+
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows sorted by state, payment descending (nulls last), provider and code, numbered."""
     d = read_charges(spark, data_dir).select("state", "ave_medicare_payment", "provider_id", "procedure_code")
