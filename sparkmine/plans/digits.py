@@ -67,6 +67,13 @@ def drop_zero_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: one 1/0 indicator per image and label level, missing labels kept missing.
+TARGET_INDICATORS_SQL = """
+SELECT image_id, level, CASE WHEN label IS NULL THEN NULL WHEN label = level THEN 1 ELSE 0 END AS value
+FROM digit_images, (SELECT DISTINCT label AS level FROM digit_images WHERE label IS NOT NULL)
+"""
+
+
 def target_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """1/0 per image and label level present in the table; null where the label is null."""
     d = digits(spark, data_dir)

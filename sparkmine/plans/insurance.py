@@ -331,6 +331,12 @@ def transpose_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: gap-free row numbers under (household_id, vehicle, row_id).
+ROW_INDEX_SQL = """
+SELECT row_id, row_number() OVER (ORDER BY household_id, vehicle, row_id) AS row_number FROM policy_claims
+"""
+
+
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free row number by household, vehicle and row id."""
     d = claims(spark, data_dir).select("row_id", "household_id", "vehicle")

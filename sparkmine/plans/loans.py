@@ -142,6 +142,210 @@ def reject_correlated(spark: SparkSession, data_dir: str, threshold: float = 0.9
     return spark.createDataFrame(out, "column_name string, kept int, partner string, max_abs_r double")
 
 
+# DuckDB statement: Pearson correlations of the loan measures in long form, upper triangle filled.
+CORRELATION_LONG_SQL = """
+SELECT 'loan' AS x, 'loan' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'mortdue' AS y, CAST(corr(loan, mortdue) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'value' AS y, CAST(corr(loan, value) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'yoj' AS y, CAST(corr(loan, yoj) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'derog' AS y, CAST(corr(loan, derog) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'delinq' AS y, CAST(corr(loan, delinq) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'clage' AS y, CAST(corr(loan, clage) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'ninq' AS y, CAST(corr(loan, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'clno' AS y, CAST(corr(loan, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'loan' AS x, 'debtinc' AS y, CAST(corr(loan, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE loan IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'mortdue' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'value' AS y, CAST(corr(mortdue, value) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'yoj' AS y, CAST(corr(mortdue, yoj) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'derog' AS y, CAST(corr(mortdue, derog) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'delinq' AS y, CAST(corr(mortdue, delinq) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'clage' AS y, CAST(corr(mortdue, clage) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'ninq' AS y, CAST(corr(mortdue, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'clno' AS y, CAST(corr(mortdue, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'mortdue' AS x, 'debtinc' AS y, CAST(corr(mortdue, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE mortdue IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'value' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'yoj' AS y, CAST(corr(value, yoj) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'derog' AS y, CAST(corr(value, derog) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'delinq' AS y, CAST(corr(value, delinq) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'clage' AS y, CAST(corr(value, clage) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'ninq' AS y, CAST(corr(value, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'clno' AS y, CAST(corr(value, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'value' AS x, 'debtinc' AS y, CAST(corr(value, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE value IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'yoj' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'derog' AS y, CAST(corr(yoj, derog) AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'delinq' AS y, CAST(corr(yoj, delinq) AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'clage' AS y, CAST(corr(yoj, clage) AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'ninq' AS y, CAST(corr(yoj, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'clno' AS y, CAST(corr(yoj, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'yoj' AS x, 'debtinc' AS y, CAST(corr(yoj, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE yoj IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'yoj' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'derog' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'delinq' AS y, CAST(corr(derog, delinq) AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'clage' AS y, CAST(corr(derog, clage) AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'ninq' AS y, CAST(corr(derog, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'clno' AS y, CAST(corr(derog, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'derog' AS x, 'debtinc' AS y, CAST(corr(derog, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE derog IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'yoj' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'derog' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'delinq' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'clage' AS y, CAST(corr(delinq, clage) AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'ninq' AS y, CAST(corr(delinq, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'clno' AS y, CAST(corr(delinq, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'delinq' AS x, 'debtinc' AS y, CAST(corr(delinq, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE delinq IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'yoj' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'derog' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'delinq' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'clage' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'ninq' AS y, CAST(corr(clage, ninq) AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'clno' AS y, CAST(corr(clage, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clage' AS x, 'debtinc' AS y, CAST(corr(clage, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE clage IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'yoj' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'derog' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'delinq' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'clage' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'ninq' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'clno' AS y, CAST(corr(ninq, clno) AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'ninq' AS x, 'debtinc' AS y, CAST(corr(ninq, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE ninq IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'yoj' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'derog' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'delinq' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'clage' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'ninq' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'clno' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'clno' AS x, 'debtinc' AS y, CAST(corr(clno, debtinc) AS DOUBLE) AS r, count(*) FILTER (WHERE clno IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'loan' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND loan IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'mortdue' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND mortdue IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'value' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND value IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'yoj' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND yoj IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'derog' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND derog IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'delinq' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND delinq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'clage' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND clage IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'ninq' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND ninq IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'clno' AS y, CAST(NULL AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND clno IS NOT NULL) AS n_pairs FROM loan_applications
+UNION ALL
+SELECT 'debtinc' AS x, 'debtinc' AS y, CAST(1.0 AS DOUBLE) AS r, count(*) FILTER (WHERE debtinc IS NOT NULL AND debtinc IS NOT NULL) AS n_pairs FROM loan_applications
+"""
+
+
 def correlation_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix in long form over pairwise-complete rows; entries before the diagonal are null."""
     d = loans(spark, data_dir)

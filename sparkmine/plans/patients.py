@@ -222,6 +222,16 @@ def procedure_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: share of billed rows per procedure, shares under 2.5% pooled as 'other'.
+SHARE_SUMMARY_SQL = """
+WITH t AS (SELECT count(*) AS total FROM patient_procedures),
+p AS (SELECT global_proc_id, count(*) AS n, 100.0 * count(*) / (SELECT total FROM t) AS pct
+      FROM patient_procedures GROUP BY global_proc_id)
+SELECT CASE WHEN pct < 2.5 THEN 'other' ELSE CAST(global_proc_id AS VARCHAR) END AS label, sum(n) AS n, sum(pct) AS pct
+FROM p GROUP BY 1
+"""
+
+
 def share_summary(spark: SparkSession, data_dir: str, other_pct: float = 2.5) -> DataFrame:
     """Share of rows per procedure, small shares pooled as 'other'."""
     pp = procedures(spark, data_dir)

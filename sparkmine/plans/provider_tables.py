@@ -113,6 +113,21 @@ def histogram(spark: SparkSession, data_dir: str, bin_width: float = 1000.0) ->
     return profile.histogram(distinct_charges(spark, data_dir), "ave_provider_charge", bin_width)
 
 
+# DuckDB statement: quartiles, whiskers and outlier counts of distinct charges per state.
+BOX_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM provider_charges),
+q AS (SELECT state, count(*) AS n, quantile_cont(ave_provider_charge, 0.25) AS q1,
+             quantile_cont(ave_provider_charge, 0.5) AS median, quantile_cont(ave_provider_charge, 0.75) AS q3
+      FROM d GROUP BY state)
+SELECT q.state, q.n, q1, median, q3,
+       min(ave_provider_charge) FILTER (WHERE ave_provider_charge >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(ave_provider_charge) FILTER (WHERE ave_provider_charge <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE ave_provider_charge < q1 - 1.5 * (q3 - q1)
+                           OR ave_provider_charge > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN d ON d.state = q.state GROUP BY q.state, q.n, q1, median, q3
+"""
+
+
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of charges per state."""
     out = profile.box_summary(distinct_charges(spark, data_dir), "state", "ave_provider_charge")
