@@ -85,6 +85,12 @@ def target_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: blocks of ten images in image_id order.
+BLOCK_ID_SQL = """
+SELECT image_id, CAST(ceil(row_number() OVER (ORDER BY image_id) / 10.0) AS BIGINT) AS block FROM digit_images
+"""
+
+
 def block_id(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Blocks of ten images in image order."""
     return number_blocks(digits(spark, data_dir).select("image_id"), ["image_id"], size)

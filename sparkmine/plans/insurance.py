@@ -320,6 +320,36 @@ def frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: one row of summary statistics per claim measure.
+TRANSPOSE_STATS_SQL = """
+SELECT 'var1' AS column_name, count(var1) AS n, avg(var1) AS mean, stddev_samp(var1) AS std, CAST(min(var1) AS DOUBLE) AS min, CAST(max(var1) AS DOUBLE) AS max, CAST(sum(var1) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var2' AS column_name, count(var2) AS n, avg(var2) AS mean, stddev_samp(var2) AS std, CAST(min(var2) AS DOUBLE) AS min, CAST(max(var2) AS DOUBLE) AS max, CAST(sum(var2) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var3' AS column_name, count(var3) AS n, avg(var3) AS mean, stddev_samp(var3) AS std, CAST(min(var3) AS DOUBLE) AS min, CAST(max(var3) AS DOUBLE) AS max, CAST(sum(var3) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var4' AS column_name, count(var4) AS n, avg(var4) AS mean, stddev_samp(var4) AS std, CAST(min(var4) AS DOUBLE) AS min, CAST(max(var4) AS DOUBLE) AS max, CAST(sum(var4) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var5' AS column_name, count(var5) AS n, avg(var5) AS mean, stddev_samp(var5) AS std, CAST(min(var5) AS DOUBLE) AS min, CAST(max(var5) AS DOUBLE) AS max, CAST(sum(var5) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var6' AS column_name, count(var6) AS n, avg(var6) AS mean, stddev_samp(var6) AS std, CAST(min(var6) AS DOUBLE) AS min, CAST(max(var6) AS DOUBLE) AS max, CAST(sum(var6) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var7' AS column_name, count(var7) AS n, avg(var7) AS mean, stddev_samp(var7) AS std, CAST(min(var7) AS DOUBLE) AS min, CAST(max(var7) AS DOUBLE) AS max, CAST(sum(var7) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'var8' AS column_name, count(var8) AS n, avg(var8) AS mean, stddev_samp(var8) AS std, CAST(min(var8) AS DOUBLE) AS min, CAST(max(var8) AS DOUBLE) AS max, CAST(sum(var8) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'nvvar1' AS column_name, count(nvvar1) AS n, avg(nvvar1) AS mean, stddev_samp(nvvar1) AS std, CAST(min(nvvar1) AS DOUBLE) AS min, CAST(max(nvvar1) AS DOUBLE) AS max, CAST(sum(nvvar1) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'nvvar2' AS column_name, count(nvvar2) AS n, avg(nvvar2) AS mean, stddev_samp(nvvar2) AS std, CAST(min(nvvar2) AS DOUBLE) AS min, CAST(max(nvvar2) AS DOUBLE) AS max, CAST(sum(nvvar2) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'nvvar3' AS column_name, count(nvvar3) AS n, avg(nvvar3) AS mean, stddev_samp(nvvar3) AS std, CAST(min(nvvar3) AS DOUBLE) AS min, CAST(max(nvvar3) AS DOUBLE) AS max, CAST(sum(nvvar3) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'nvvar4' AS column_name, count(nvvar4) AS n, avg(nvvar4) AS mean, stddev_samp(nvvar4) AS std, CAST(min(nvvar4) AS DOUBLE) AS min, CAST(max(nvvar4) AS DOUBLE) AS max, CAST(sum(nvvar4) AS DOUBLE) AS sum FROM policy_claims
+UNION ALL
+SELECT 'claim_amount' AS column_name, count(claim_amount) AS n, avg(claim_amount) AS mean, stddev_samp(claim_amount) AS std, CAST(min(claim_amount) AS DOUBLE) AS min, CAST(max(claim_amount) AS DOUBLE) AS max, CAST(sum(claim_amount) AS DOUBLE) AS sum FROM policy_claims
+"""
+
+
 def transpose_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per measure with n, mean, sd, min, max and sum (one aggregate, then unpivot)."""
     d = claims(spark, data_dir)

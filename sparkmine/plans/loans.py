@@ -446,6 +446,80 @@ def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.lit(100.0) * F.col("n") / F.col("cn")).alias("col_pct"))
 
 
+# DuckDB statement: descriptive statistics per loan measure, per outcome and overall.
+UNIVARIATE_SQL = """
+SELECT 'loan' AS column_name, bad, count(loan) AS n, count(*) - count(loan) AS n_miss, CAST(min(loan) AS DOUBLE) AS min,
+       CAST(max(loan) AS DOUBLE) AS max, avg(loan) AS mean, stddev_samp(loan) AS std,
+       CASE WHEN count(loan) < 4 OR stddev_samp(loan) = 0 THEN NULL ELSE skewness(loan) END AS skewness,
+       CASE WHEN count(loan) < 4 OR stddev_samp(loan) = 0 THEN NULL ELSE kurtosis(loan) END AS kurtosis,
+       quantile_cont(loan, 0.25) AS q1, quantile_cont(loan, 0.5) AS median, quantile_cont(loan, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'mortdue' AS column_name, bad, count(mortdue) AS n, count(*) - count(mortdue) AS n_miss, CAST(min(mortdue) AS DOUBLE) AS min,
+       CAST(max(mortdue) AS DOUBLE) AS max, avg(mortdue) AS mean, stddev_samp(mortdue) AS std,
+       CASE WHEN count(mortdue) < 4 OR stddev_samp(mortdue) = 0 THEN NULL ELSE skewness(mortdue) END AS skewness,
+       CASE WHEN count(mortdue) < 4 OR stddev_samp(mortdue) = 0 THEN NULL ELSE kurtosis(mortdue) END AS kurtosis,
+       quantile_cont(mortdue, 0.25) AS q1, quantile_cont(mortdue, 0.5) AS median, quantile_cont(mortdue, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'value' AS column_name, bad, count(value) AS n, count(*) - count(value) AS n_miss, CAST(min(value) AS DOUBLE) AS min,
+       CAST(max(value) AS DOUBLE) AS max, avg(value) AS mean, stddev_samp(value) AS std,
+       CASE WHEN count(value) < 4 OR stddev_samp(value) = 0 THEN NULL ELSE skewness(value) END AS skewness,
+       CASE WHEN count(value) < 4 OR stddev_samp(value) = 0 THEN NULL ELSE kurtosis(value) END AS kurtosis,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'yoj' AS column_name, bad, count(yoj) AS n, count(*) - count(yoj) AS n_miss, CAST(min(yoj) AS DOUBLE) AS min,
+       CAST(max(yoj) AS DOUBLE) AS max, avg(yoj) AS mean, stddev_samp(yoj) AS std,
+       CASE WHEN count(yoj) < 4 OR stddev_samp(yoj) = 0 THEN NULL ELSE skewness(yoj) END AS skewness,
+       CASE WHEN count(yoj) < 4 OR stddev_samp(yoj) = 0 THEN NULL ELSE kurtosis(yoj) END AS kurtosis,
+       quantile_cont(yoj, 0.25) AS q1, quantile_cont(yoj, 0.5) AS median, quantile_cont(yoj, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'derog' AS column_name, bad, count(derog) AS n, count(*) - count(derog) AS n_miss, CAST(min(derog) AS DOUBLE) AS min,
+       CAST(max(derog) AS DOUBLE) AS max, avg(derog) AS mean, stddev_samp(derog) AS std,
+       CASE WHEN count(derog) < 4 OR stddev_samp(derog) = 0 THEN NULL ELSE skewness(derog) END AS skewness,
+       CASE WHEN count(derog) < 4 OR stddev_samp(derog) = 0 THEN NULL ELSE kurtosis(derog) END AS kurtosis,
+       quantile_cont(derog, 0.25) AS q1, quantile_cont(derog, 0.5) AS median, quantile_cont(derog, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'delinq' AS column_name, bad, count(delinq) AS n, count(*) - count(delinq) AS n_miss, CAST(min(delinq) AS DOUBLE) AS min,
+       CAST(max(delinq) AS DOUBLE) AS max, avg(delinq) AS mean, stddev_samp(delinq) AS std,
+       CASE WHEN count(delinq) < 4 OR stddev_samp(delinq) = 0 THEN NULL ELSE skewness(delinq) END AS skewness,
+       CASE WHEN count(delinq) < 4 OR stddev_samp(delinq) = 0 THEN NULL ELSE kurtosis(delinq) END AS kurtosis,
+       quantile_cont(delinq, 0.25) AS q1, quantile_cont(delinq, 0.5) AS median, quantile_cont(delinq, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'clage' AS column_name, bad, count(clage) AS n, count(*) - count(clage) AS n_miss, CAST(min(clage) AS DOUBLE) AS min,
+       CAST(max(clage) AS DOUBLE) AS max, avg(clage) AS mean, stddev_samp(clage) AS std,
+       CASE WHEN count(clage) < 4 OR stddev_samp(clage) = 0 THEN NULL ELSE skewness(clage) END AS skewness,
+       CASE WHEN count(clage) < 4 OR stddev_samp(clage) = 0 THEN NULL ELSE kurtosis(clage) END AS kurtosis,
+       quantile_cont(clage, 0.25) AS q1, quantile_cont(clage, 0.5) AS median, quantile_cont(clage, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'ninq' AS column_name, bad, count(ninq) AS n, count(*) - count(ninq) AS n_miss, CAST(min(ninq) AS DOUBLE) AS min,
+       CAST(max(ninq) AS DOUBLE) AS max, avg(ninq) AS mean, stddev_samp(ninq) AS std,
+       CASE WHEN count(ninq) < 4 OR stddev_samp(ninq) = 0 THEN NULL ELSE skewness(ninq) END AS skewness,
+       CASE WHEN count(ninq) < 4 OR stddev_samp(ninq) = 0 THEN NULL ELSE kurtosis(ninq) END AS kurtosis,
+       quantile_cont(ninq, 0.25) AS q1, quantile_cont(ninq, 0.5) AS median, quantile_cont(ninq, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'clno' AS column_name, bad, count(clno) AS n, count(*) - count(clno) AS n_miss, CAST(min(clno) AS DOUBLE) AS min,
+       CAST(max(clno) AS DOUBLE) AS max, avg(clno) AS mean, stddev_samp(clno) AS std,
+       CASE WHEN count(clno) < 4 OR stddev_samp(clno) = 0 THEN NULL ELSE skewness(clno) END AS skewness,
+       CASE WHEN count(clno) < 4 OR stddev_samp(clno) = 0 THEN NULL ELSE kurtosis(clno) END AS kurtosis,
+       quantile_cont(clno, 0.25) AS q1, quantile_cont(clno, 0.5) AS median, quantile_cont(clno, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+UNION ALL
+SELECT 'debtinc' AS column_name, bad, count(debtinc) AS n, count(*) - count(debtinc) AS n_miss, CAST(min(debtinc) AS DOUBLE) AS min,
+       CAST(max(debtinc) AS DOUBLE) AS max, avg(debtinc) AS mean, stddev_samp(debtinc) AS std,
+       CASE WHEN count(debtinc) < 4 OR stddev_samp(debtinc) = 0 THEN NULL ELSE skewness(debtinc) END AS skewness,
+       CASE WHEN count(debtinc) < 4 OR stddev_samp(debtinc) = 0 THEN NULL ELSE kurtosis(debtinc) END AS kurtosis,
+       quantile_cont(debtinc, 0.25) AS q1, quantile_cont(debtinc, 0.5) AS median, quantile_cont(debtinc, 0.75) AS q3
+FROM loan_applications GROUP BY GROUPING SETS ((bad), ())
+"""
+
+
 def univariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics per measure for bad = 0, bad = 1 and all rows (bad null)."""
     d = loans(spark, data_dir)

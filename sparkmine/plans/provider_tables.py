@@ -69,6 +69,17 @@ def melt(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.melt(d, ["provider_id", "procedure_code"], exclude=["zip"])
 
 
+# DuckDB statement: mean charge and payment per provider with inpatient and outpatient side by side.
+MELT_CAST_SQL = """
+WITH m AS (SELECT provider_id, proc_type, avg(ave_provider_charge) AS charge, avg(ave_medicare_payment) AS payment
+           FROM (SELECT DISTINCT * FROM provider_charges) GROUP BY provider_id, proc_type),
+l AS (SELECT provider_id, proc_type, 'charge' AS _DIM_, charge AS v FROM m
+      UNION ALL SELECT provider_id, proc_type, 'payment', payment FROM m)
+SELECT provider_id, _DIM_, max(v) FILTER (WHERE proc_type = 'IN') AS "IN", max(v) FILTER (WHERE proc_type = 'OUT') AS "OUT"
+FROM l GROUP BY provider_id, _DIM_
+"""
+
+
 def melt_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean charge and payment per provider as rows, inpatient/outpatient as columns."""
     d = distinct_charges(spark, data_dir)
