@@ -112,6 +112,50 @@ def signed_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# DuckDB statement: z-scores of the loan measures in long form.
+STANDARDIZE_SQL = """
+SELECT loan_id, 'loan' AS column_name,
+       CASE WHEN loan IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (loan - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(loan) AS m, stddev_samp(loan) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'mortdue' AS column_name,
+       CASE WHEN mortdue IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (mortdue - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(mortdue) AS m, stddev_samp(mortdue) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'value' AS column_name,
+       CASE WHEN value IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (value - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(value) AS m, stddev_samp(value) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'yoj' AS column_name,
+       CASE WHEN yoj IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (yoj - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(yoj) AS m, stddev_samp(yoj) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'derog' AS column_name,
+       CASE WHEN derog IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (derog - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(derog) AS m, stddev_samp(derog) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'delinq' AS column_name,
+       CASE WHEN delinq IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (delinq - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(delinq) AS m, stddev_samp(delinq) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'clage' AS column_name,
+       CASE WHEN clage IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (clage - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(clage) AS m, stddev_samp(clage) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'ninq' AS column_name,
+       CASE WHEN ninq IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (ninq - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(ninq) AS m, stddev_samp(ninq) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'clno' AS column_name,
+       CASE WHEN clno IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (clno - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(clno) AS m, stddev_samp(clno) AS sd FROM loan_applications) s
+UNION ALL
+SELECT loan_id, 'debtinc' AS column_name,
+       CASE WHEN debtinc IS NULL THEN NULL WHEN s.sd = 0 OR s.sd IS NULL THEN 0.0 ELSE (debtinc - s.m) / s.sd END AS value
+FROM loan_applications, (SELECT avg(debtinc) AS m, stddev_samp(debtinc) AS sd FROM loan_applications) s
+"""
+
+
 def standardize(spark: SparkSession, data_dir: str, method: str = "std") -> DataFrame:
     """Loan measures as z-scores (or centred only), in long form."""
     d = loans(spark, data_dir)
@@ -551,6 +595,13 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.where(keep).select("loan_id", "bad", "job", "debtinc", "delinq")
 
 
+# DuckDB statement: the seeded md5 uniform of loan_id below 0.3 marks the validation part.
+RANDOM_SPLIT_SQL = """
+SELECT loan_id, CASE WHEN (CAST(('0x' || substr(md5('12345:' || CAST(loan_id AS VARCHAR)), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0 < 0.3 THEN 'validate' ELSE 'train' END AS part
+FROM loan_applications
+"""
+
+
 def random_split(spark: SparkSession, data_dir: str, valid: float = 0.3, seed: int = 12345) -> DataFrame:
     """'validate' where the seeded hash uniform of loan_id is below ``valid``, else 'train'."""
     d = loans(spark, data_dir)

@@ -86,6 +86,12 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.fillna({"gender": "U", "age": "unknown", "income": "unknown"}).select("id", "gender", "age", "income")
 
 
+# DuckDB statement: the 1000 patients with the smallest seeded md5 uniform, ties by id.
+SAMPLE_N_SQL = """
+SELECT id, gender, age, income FROM patients ORDER BY (CAST(('0x' || substr(md5('12345:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0, id LIMIT 1000
+"""
+
+
 def sample_n(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 12345) -> DataFrame:
     """Exactly n patients with the smallest seeded hash uniform (ties by id)."""
     p = read_table(spark, data_dir, "patients").withColumn("_u", hash_uniform("id", seed))

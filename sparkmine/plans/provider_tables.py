@@ -356,6 +356,14 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement: first and second token of the code split at runs of blanks and hyphens.
+SEPARATE_DELIMITED_SQL = """
+SELECT global_proc_id, proc_type, substr(t[1], 1, 4) AS code_number, substr(t[2], 1, 100) AS description
+FROM (SELECT global_proc_id, proc_type,
+             list_filter(regexp_split_to_array(procedure_code, '[ -]+'), lambda x: x <> '') AS t FROM procedure_catalog)
+"""
+
+
 def separate_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog codes split at runs of ' ' or '-' into number (4 chars) and description (100)."""
     cat = read_table(spark, data_dir, "procedure_catalog")
