@@ -212,6 +212,70 @@ def ccc_curve(spark: SparkSession, data_dir: str, max_k: int = 20, seed: int = 1
     return spark.createDataFrame(rows, "k int, within_ss double, r2 double, expected_r2 double, ccc double")
 
 
+# DuckDB statement: claim measures capped at mean plus or minus three standard deviations, long form.
+CAP_OUTLIERS_SQL = """
+SELECT row_id, 'var1' AS column_name,
+       CASE WHEN var1 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var1 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var1 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var1) AS m, stddev_samp(var1) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var2' AS column_name,
+       CASE WHEN var2 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var2 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var2 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var2) AS m, stddev_samp(var2) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var3' AS column_name,
+       CASE WHEN var3 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var3 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var3 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var3) AS m, stddev_samp(var3) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var4' AS column_name,
+       CASE WHEN var4 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var4 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var4 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var4) AS m, stddev_samp(var4) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var5' AS column_name,
+       CASE WHEN var5 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var5 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var5 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var5) AS m, stddev_samp(var5) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var6' AS column_name,
+       CASE WHEN var6 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var6 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var6 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var6) AS m, stddev_samp(var6) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var7' AS column_name,
+       CASE WHEN var7 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var7 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var7 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var7) AS m, stddev_samp(var7) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'var8' AS column_name,
+       CASE WHEN var8 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN var8 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(var8 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(var8) AS m, stddev_samp(var8) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'nvvar1' AS column_name,
+       CASE WHEN nvvar1 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN nvvar1 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(nvvar1 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(nvvar1) AS m, stddev_samp(nvvar1) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'nvvar2' AS column_name,
+       CASE WHEN nvvar2 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN nvvar2 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(nvvar2 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(nvvar2) AS m, stddev_samp(nvvar2) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'nvvar3' AS column_name,
+       CASE WHEN nvvar3 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN nvvar3 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(nvvar3 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(nvvar3) AS m, stddev_samp(nvvar3) AS sd FROM policy_claims) s
+UNION ALL
+SELECT row_id, 'nvvar4' AS column_name,
+       CASE WHEN nvvar4 > s.m + 3 * s.sd THEN s.m + 3 * s.sd WHEN nvvar4 < s.m - 3 * s.sd THEN s.m - 3 * s.sd
+            ELSE CAST(nvvar4 AS DOUBLE) END AS value
+FROM policy_claims, (SELECT avg(nvvar4) AS m, stddev_samp(nvvar4) AS sd FROM policy_claims) s
+"""
+
+
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures capped at mean -/+ 3 sd in long form; capped counts per column are written."""
     d = claims(spark, data_dir)

@@ -608,6 +608,15 @@ def random_split(spark: SparkSession, data_dir: str, valid: float = 0.3, seed: i
     return d.select("loan_id", F.when(hash_uniform("loan_id", seed) < valid, "validate").otherwise("train").alias("part"))
 
 
+# DuckDB statement: the first round-half-up 10% of each job stratum by seeded md5 uniform are held out.
+STRATIFIED_SPLIT_SQL = """
+SELECT loan_id, job, CASE WHEN r <= floor(m * 10 / 100.0 + 0.5) THEN 1 ELSE 0 END AS holdout FROM (
+  SELECT loan_id, job, row_number() OVER (PARTITION BY job ORDER BY (CAST(('0x' || substr(md5('12345:' || CAST(loan_id AS VARCHAR)), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0, loan_id) AS r,
+         count(*) OVER (PARTITION BY job) AS m
+  FROM loan_applications)
+"""
+
+
 def stratified_split(spark: SparkSession, data_dir: str, pct: float = 10.0, seed: int = 12345) -> DataFrame:
     """The first round-half-up(m x pct / 100) rows of each job stratum by hash uniform are the holdout."""
     d = loans(spark, data_dir).select("loan_id", "job", hash_uniform("loan_id", seed).alias("_u"))

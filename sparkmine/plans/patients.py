@@ -98,6 +98,14 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 1234
     return top_k(p, [F.col("_u").asc(), F.col("id").asc()], n).select("id", "gender", "age", "income")
 
 
+# DuckDB statement: seeded md5 uniforms and Box-Muller normals per patient.
+FN_RANDOM_SQL = """
+SELECT id, (CAST(('0x' || substr(md5('12345:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0 AS u,
+       sqrt(-2 * ln((CAST(('0x' || substr(md5('12345:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0)) * cos(2 * pi() * (CAST(('0x' || substr(md5('12345:' || CAST(id AS VARCHAR) || ':2'), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0) AS normal
+FROM patients
+"""
+
+
 def fn_random(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Seeded uniform and normal draws per patient, independent of partitioning."""
     p = read_table(spark, data_dir, "patients")
