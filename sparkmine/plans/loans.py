@@ -92,6 +92,23 @@ def impute_tree(spark: SparkSession, data_dir: str, max_depth: int = 6, min_leaf
     return scored.select("loan_id", F.coalesce(F.col("job"), level_of[F.col("prediction")]).alias("job_filled"))
 
 
+# DuckDB statement: +1/-1 level indicators of job and reason, and the second level of bad.
+SIGNED_DUMMIES_SQL = """
+SELECT loan_id, 'job' AS input, lv AS level,
+       CASE WHEN job IS NULL THEN NULL WHEN job = lv THEN 1 ELSE -1 END AS value
+FROM loan_applications, (SELECT DISTINCT job AS lv FROM loan_applications WHERE job IS NOT NULL)
+UNION ALL
+SELECT loan_id, 'reason' AS input, lv AS level,
+       CASE WHEN reason IS NULL THEN NULL WHEN reason = lv THEN 1 ELSE -1 END AS value
+FROM loan_applications, (SELECT DISTINCT reason AS lv FROM loan_applications WHERE reason IS NOT NULL)
+UNION ALL
+SELECT loan_id, 'bad' AS input, lv AS level,
+       CASE WHEN bad IS NULL THEN NULL WHEN CAST(bad AS VARCHAR) = lv THEN 1 ELSE -1 END AS value
+FROM loan_applications, (SELECT CAST(bad AS VARCHAR) AS lv FROM (SELECT DISTINCT bad FROM loan_applications
+                          WHERE bad IS NOT NULL) ORDER BY bad LIMIT 1 OFFSET 1)
+"""
+
+
 def signed_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """+1/-1 indicators per category level in long form; a binary input keeps its second level."""
     d = loans(spark, data_dir)
