@@ -286,6 +286,106 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.long_form(d, ["row_id"], capped)
 
 
+# DuckDB statement: levels under a tenth of all rows pooled as '_OTHER_', missing values untouched.
+GROUP_RARE_LEVELS_SQL = """
+SELECT row_id, 'blind_make' AS column_name,
+       CASE WHEN blind_make IS NULL OR trim(blind_make) = '?' THEN blind_make
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.blind_make = p.blind_make) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE blind_make END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'blind_model' AS column_name,
+       CASE WHEN blind_model IS NULL OR trim(blind_model) = '?' THEN blind_model
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.blind_model = p.blind_model) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE blind_model END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'blind_submodel' AS column_name,
+       CASE WHEN blind_submodel IS NULL OR trim(blind_submodel) = '?' THEN blind_submodel
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.blind_submodel = p.blind_submodel) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE blind_submodel END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat1' AS column_name,
+       CASE WHEN cat1 IS NULL OR trim(cat1) = '?' THEN cat1
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat1 = p.cat1) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat1 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat2' AS column_name,
+       CASE WHEN cat2 IS NULL OR trim(cat2) = '?' THEN cat2
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat2 = p.cat2) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat2 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat3' AS column_name,
+       CASE WHEN cat3 IS NULL OR trim(cat3) = '?' THEN cat3
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat3 = p.cat3) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat3 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat4' AS column_name,
+       CASE WHEN cat4 IS NULL OR trim(cat4) = '?' THEN cat4
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat4 = p.cat4) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat4 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat5' AS column_name,
+       CASE WHEN cat5 IS NULL OR trim(cat5) = '?' THEN cat5
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat5 = p.cat5) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat5 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat6' AS column_name,
+       CASE WHEN cat6 IS NULL OR trim(cat6) = '?' THEN cat6
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat6 = p.cat6) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat6 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat7' AS column_name,
+       CASE WHEN cat7 IS NULL OR trim(cat7) = '?' THEN cat7
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat7 = p.cat7) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat7 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat8' AS column_name,
+       CASE WHEN cat8 IS NULL OR trim(cat8) = '?' THEN cat8
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat8 = p.cat8) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat8 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat9' AS column_name,
+       CASE WHEN cat9 IS NULL OR trim(cat9) = '?' THEN cat9
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat9 = p.cat9) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat9 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat10' AS column_name,
+       CASE WHEN cat10 IS NULL OR trim(cat10) = '?' THEN cat10
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat10 = p.cat10) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat10 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat11' AS column_name,
+       CASE WHEN cat11 IS NULL OR trim(cat11) = '?' THEN cat11
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat11 = p.cat11) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat11 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'cat12' AS column_name,
+       CASE WHEN cat12 IS NULL OR trim(cat12) = '?' THEN cat12
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.cat12 = p.cat12) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE cat12 END AS value
+FROM policy_claims p
+UNION ALL
+SELECT row_id, 'nvcat' AS column_name,
+       CASE WHEN nvcat IS NULL OR trim(nvcat) = '?' THEN nvcat
+            WHEN (SELECT count(*) FROM policy_claims q WHERE q.nvcat = p.nvcat) < 0.1 * (SELECT count(*) FROM policy_claims)
+            THEN '_OTHER_' ELSE nvcat END AS value
+FROM policy_claims p
+"""
+
+
 def group_rare_levels(spark: SparkSession, data_dir: str, cutoff: float = 0.1) -> DataFrame:
     """Levels with share below ``cutoff`` become '_OTHER_'; null and '?' stay as they are.
 

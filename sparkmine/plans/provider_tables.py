@@ -327,6 +327,15 @@ def large_center_flag(name) -> F.Column:
     return F.when(hit, F.lit(1)).otherwise(F.lit(-1))
 
 
+# DuckDB statement: +1 when the trimmed, upper-cased name matches a large-centre rule, else -1.
+KEYWORD_FLAG_SQL = """
+SELECT provider_id,
+       CASE WHEN n LIKE '%MEDICAL CENTER%' OR (n LIKE '%REGIONAL%' AND n NOT LIKE '%CLINIC%') OR n LIKE '%HEALTH SYSTEM%'
+            THEN 1 ELSE -1 END AS large_flag
+FROM (SELECT provider_id, upper(trim(max(name))) AS n FROM provider_charges GROUP BY provider_id)
+"""
+
+
 def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """+1/-1 large-centre flag per provider from keyword rules on its name."""
     d = read_charges(spark, data_dir).groupBy("provider_id").agg(F.max("name").alias("name"))
