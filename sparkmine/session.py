@@ -2,8 +2,8 @@
 
 Jobs that persist intermediate tables or side outputs write them under one
 shared folder. On a cluster that folder is the one named by
-``spark.checkpoint.dir`` (it must be on shared storage); a job only picks its
-own folder when the setting is absent, as in local tests.
+``spark.checkpoint.dir`` (it must be on shared storage); a job picks its own
+folder only in a local session without that setting, as in tests.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "sparkmine.output.dir"
+OUTPUT_CONF = "spark.sparkmine.output.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -33,20 +33,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only when unset."""
+    """The session's checkpoint folder; a local session without one gets a private folder.
+
+    On a cluster a folder that only the driver sees would lose data, so there an
+    unset folder is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="sparkmine-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written tables: ``sparkmine.output.dir`` or beside the checkpoints."""
+    """Folder for a job's written tables: ``spark.sparkmine.output.dir`` or beside the checkpoints."""
     base = spark.conf.get(OUTPUT_CONF, None)
     if not base:
         ckpt = checkpoint_dir(spark)
