@@ -23,7 +23,7 @@ from sparkmine.sources.tables import read_table
 
 # How the vocabulary's texts are cut into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 
 
 def _byte_letters() -> list[str]:
@@ -42,16 +42,17 @@ class BytePairs:
         vocabulary = content["model"]["vocab"]
         letters = _byte_letters()
         self.byte_ids = [vocabulary[x] for x in letters]
-        self.merges: dict[int, tuple[int, int]] = {}
-        for rank, (a, b) in enumerate(content["model"]["merges"]):
-            self.merges[vocabulary[a] << 32 | vocabulary[b]] = (rank, vocabulary[a + b])
+        self.ranks = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(content["model"]["merges"])}
+        self.merged = [vocabulary[a + b] for a, b in content["model"]["merges"]]
         value = {x: b for b, x in enumerate(letters)}
         self.special = {x["content"]: x["id"] for x in content["added_tokens"]}
         self.bytes = {i: bytes(value[x] for x in token) for token, i in vocabulary.items() if token not in self.special}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.cut_special = re.compile("(" + "|".join(sorted(map(re.escape, self.special), key=len, reverse=True)) + ")")
         self.find_words = regex.compile(WORDS).findall
-        self.known: dict[str, bytes] = {}
+        # Ids of single words, and of what follows a space up to the next one; the older half of each is dropped in time.
+        self.words: tuple[dict, dict] = ({}, {})
+        self.spaced: tuple[dict, dict] = ({}, {})
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word, by always merging the leftmost pair of the lowest rank."""
@@ -59,57 +60,85 @@ class BytePairs:
         n = len(ids)
         if n < 2:
             return ids
-        pairs, top = self.merges, 1 << (n - 1).bit_length()
-        none = 1 << 62
-        tree = [none] * (2 * top)
-        for i in range(n - 1):
-            if found := pairs.get(ids[i] << 32 | ids[i + 1]):
-                tree[top + i] = found[0] << 32 | i
+        rank, merged = self.ranks.get, self.merged
+        depth = (n - 2).bit_length()
+        top = 1 << depth
+        none = len(merged) << depth
+        pairs = [rank(a << 32 | b, len(merged)) << depth for a, b in zip(ids, ids[1:])]
+        tree = [none] * top + [value + i if value < none else none for i, value in enumerate(pairs)] + [none] * (top - n + 1)
         for k in range(top - 1, 0, -1):
-            tree[k] = min(tree[2 * k], tree[2 * k + 1])
+            a, b = tree[2 * k], tree[2 * k + 1]
+            tree[k] = a if a < b else b
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def put(i: int) -> None:
-            j = after[i]
-            found = pairs.get(ids[i] << 32 | ids[j]) if j < n else None
-            k, value = top + i, found[0] << 32 | i if found else none
-            while k and tree[k] != value:
-                tree[k] = value
-                value = min(value, tree[k ^ 1])
-                k >>= 1
-
-        while (root := tree[1]) != none:
-            i = root & 0xFFFFFFFF
+        while (root := tree[1]) < none:
+            i = root & (top - 1)
             j = after[i]
-            ids[i] = pairs[ids[i] << 32 | ids[j]][1]
-            ids[j], after[i] = -1, after[j]
-            if after[j] < n:
-                before[after[j]] = i
-            put(i)
-            after[j] = n
-            put(j)
-            if before[i] >= 0:
-                put(before[i])
+            after[i] = far = after[j]
+            ids[i] = new = merged[root >> depth]
+            ids[j] = -1
+            here = below = above = top + i
+            tree[here] = none
+            if j < n - 1:  # the last token has no leaf
+                above = top + j
+                tree[above] = none
+            if far < n:
+                before[far] = i
+                if (found := rank(new << 32 | ids[far], -1)) >= 0:
+                    tree[here] = (found << depth) + i
+            if (left := before[i]) >= 0:
+                below = top + left
+                found = rank(ids[left] << 32 | new, -1)
+                tree[below] = (found << depth) + left if found >= 0 else none
+            while here > 1:  # the three leaves soon share their ancestors
+                here, below, above = here >> 1, below >> 1, above >> 1
+                a, b = tree[2 * here], tree[2 * here + 1]
+                if below != here:
+                    x, y = tree[2 * below], tree[2 * below + 1]
+                    tree[below] = x if x < y else y
+                if above != here:
+                    x, y = tree[2 * above], tree[2 * above + 1]
+                    tree[above] = x if x < y else y
+                tree[here] = a if a < b else b
         return [x for x in ids if x >= 0]
 
+    def _remember(self, caches: tuple[dict, dict], new: str, ids: bytes) -> None:
+        recent, older = caches
+        recent[new] = ids
+        if len(recent) > CACHED_WORDS:
+            older.clear()
+            older.update(recent)
+            recent.clear()
+
+    def _of_words(self, part: str) -> bytes:
+        """Ids of a text without special tokens, word by word."""
+        ids = []
+        for word in self.find_words(part):
+            found = self.words[0].get(word)
+            if found is None:
+                found = self.words[1].get(word) or np.array(self.merge(word.encode()), "<i4").tobytes()
+                self._remember(self.words, word, found)
+            ids.append(found)
+        return b"".join(ids)
+
+    def _of_text(self, part: str) -> bytes:
+        """Ids of a text without special tokens. Words never reach past a space that follows ink, so that is where to cut."""
+        first, *rest = part.split(" ")
+        ids = list(map(self.spaced[0].get, rest))
+        if None in ids or first[-1:].isspace() or not first:
+            if not first or first[-1:].isspace() or "" in rest:
+                return self._of_words(part)
+            for k, piece in enumerate(rest):
+                if ids[k] is None:
+                    if piece[-1].isspace():
+                        return self._of_words(part)
+                    ids[k] = self.spaced[0].get(piece) or self.spaced[1].get(piece) or self._of_words(" " + piece)
+                    self._remember(self.spaced, piece, ids[k])
+        return self._of_words(first) + b"".join(ids)
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit little-endian numbers; a special token's name becomes its id."""
-        parts = []
-        for k, part in enumerate(self.cut_special.split(text)):
-            if k % 2:
-                parts.append(np.array([self.special[part]], "<i4").tobytes())
-                continue
-            words = self.find_words(part)
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                for word in set(words):
-                    if word not in self.known:
-                        self.known[word] = np.array(self.merge(word.encode()), "<i4").tobytes()
-                ids = map(self.known.__getitem__, words)
-            parts += ids
-        return b"".join(parts)
+        parts = self.cut_special.split(text)
+        return b"".join([np.array([self.special[x]], "<i4").tobytes() if k % 2 else self._of_text(x) for k, x in enumerate(parts)])
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, special tokens by name; ids outside the vocabulary give nothing."""
@@ -137,7 +166,9 @@ def decode(path: str, ids: str = "ids") -> Column:
     def token_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = BytePairs(path)
         for column in columns:
-            yield pa.array([pairs.decode(x.values.to_pylist() if x.is_valid else []) for x in column], pa.string())
+            ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+            flat = column.flatten().to_numpy()
+            yield pa.array([pairs.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return token_text(ids)
 
