@@ -59,15 +59,21 @@ def conversations(messages: DataFrame) -> DataFrame:
     checkpoint_dir(messages.sparkSession)
     messages = messages.withColumn("lines", F.split(F.coalesce("text", F.lit("")), r"\r?\n"))
     replies = _replies(messages.select("message_id", "lines")).checkpoint()
-    known = messages.select("message_id").where("message_id is not null").distinct().join(replies, "message_id", "left")
-    # Each step doubles how far up a message has looked.
-    chain = known.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), F.col("reply_to").isNotNull().cast("long").alias("depth")).checkpoint()
-    height = -1
-    while (now := chain.agg(F.sum("depth")).first()[0]) != height:
-        height = now
-        above = chain.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("further"))
-        chain = chain.join(above, "top").select("message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("further")).alias("depth")).checkpoint()
-    links = chain.join(replies, "message_id", "left").withColumnRenamed("top", "conversation_id")
+    # Each round doubles how far up a reply has looked; those that see the first message are done.
+    climbing = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth"))
+    done = climbing.limit(0)
+    while not climbing.isEmpty():
+        above = done.unionByName(climbing).select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("further"))
+        climbing = climbing.join(above, "top", "left").select(
+            "message_id",
+            F.coalesce("higher", "top").alias("top"),
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            F.col("higher").isNotNull().alias("climbs"),
+        ).checkpoint()
+        done = done.unionByName(climbing.where("not climbs").drop("climbs"))
+        climbing = climbing.where("climbs").drop("climbs")
+    links = replies.join(done, "message_id")
     own = F.trim(F.array_join(F.filter("lines", lambda x: ~x.rlike(MARKS)), "\n"))
     others = [c for c in messages.columns if c not in ("reply_to", "conversation_id", "depth", "content", "lines")]
-    return messages.select(*others, own.alias("content")).join(links, "message_id", "left")
+    found = messages.select(*others, own.alias("content")).join(links, "message_id", "left")
+    return found.select(*others, "reply_to", F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "content")
