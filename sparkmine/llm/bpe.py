@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -145,12 +146,18 @@ class BytePairs:
         return b"".join([self.bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def vocabulary(path: str) -> BytePairs:
+    """The vocabulary with the words it remembers, kept by a worker from one task to the next."""
+    return BytePairs(path)
+
+
 def encode(path: str, text: str = "text") -> Column:
     """Token ids of a text (array of int); a null or empty text has none. ``path`` must be readable by all tasks."""
 
     @F.arrow_udf("array<int>")
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(path)
+        pairs = vocabulary(path)
         for column in columns:
             ids = [pairs.encode(x.as_py() or "") for x in column]
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
@@ -164,7 +171,7 @@ def decode(path: str, ids: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def token_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(path)
+        pairs = vocabulary(path)
         for column in columns:
             ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
             flat = column.flatten().to_numpy()

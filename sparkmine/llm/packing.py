@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -54,6 +55,12 @@ class WordIds:
         return b"".join(parts)
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The vocabulary with the words it remembers, kept by a worker from one task to the next."""
+    return WordIds(path)
+
+
 class SquaresPacker:
     """Windows being filled, by fill level; ``place`` returns the window and offset of a piece."""
 
@@ -89,7 +96,7 @@ def _pack(path: str, window: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(path), SquaresPacker(window)
+        words, packer = word_ids(path), SquaresPacker(window)
         base = TaskContext.get().partitionId() << 40
         waiting: dict[int, list[tuple]] = {}  # the pieces of partly filled windows
         ready: list[tuple] = []

@@ -89,12 +89,17 @@ def filters(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [packed[size * a : size * (a + n)] for a, n in zip(first, chain)]
 
 
+def fingerprints(texts: pa.Array) -> list[str]:
+    """Each text's filters in hexadecimal; equal texts have equal ones, a null or empty text an empty one."""
+    return [x.hex() for data, offsets in slices(texts) for x in filters(data, offsets)]
+
+
 def fingerprint(text: str = "text") -> Column:
-    """A text's filters in hexadecimal; equal texts have equal ones, a null or empty text an empty one."""
+    """The fingerprint of a text column."""
 
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        return pa.array([x.hex() for data, offsets in slices(column) for x in filters(data, offsets)], pa.string())
+        return pa.array(fingerprints(column), pa.string())
 
     return digest(text)
 
