@@ -8,6 +8,7 @@ makes that pair a key afterwards.
 from __future__ import annotations
 
 import math
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -421,13 +422,16 @@ def write_ranked_lines(spark: SparkSession, data_dir: str, n: int = 100) -> Data
     ranked = top_k(spark, data_dir, k=n)
     path = output_dir(spark, "write_ranked_lines")
     write_lines(ranked, "provider_id", [F.col("rank").asc()], path)
-    back = read_lines(spark, path, max_len=1 << 20)
+    back = read_lines(spark, path, max_len=None)
     return back.select(F.col("line_no").cast("int"), F.col("text").alias("value"))
 
 
 def materialize(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The all-procedures table at ``path``, built and written atomically only when no complete copy exists."""
-    target = path or output_dir(spark, "materialize_all_procs")
+    """The all-procedures table at ``path``, built and written atomically only when no complete copy exists.
+
+    Without a path, each source folder has a table of its own.
+    """
+    target = path or output_dir(spark, f"all_procs_{sha256(data_dir.encode()).hexdigest()[:16]}")
     table = materialize_table(spark, target, lambda: all_procs(spark, data_dir))
     return table.select("provider_id", "procedure_code", "global_proc_id")
 

@@ -18,7 +18,7 @@ def write_delimited(df: DataFrame, path: str, header: bool = True) -> None:
     """CSV with a header, replacing the target; text holding a comma or a quote is quoted.
 
     Null stays an empty unquoted field, while an empty string is written as
-    ``""``, so the two remain distinguishable on the way back.
+    ``""``, so the two remain distinguishable on the way back. Blanks around text stay.
     """
     (
         df.write.mode("overwrite")
@@ -26,6 +26,8 @@ def write_delimited(df: DataFrame, path: str, header: bool = True) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

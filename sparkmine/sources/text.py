@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sparkmine.operators.ordering import row_index
 
 
-def read_lines(spark: SparkSession, path: str, max_len: int = 140) -> DataFrame:
-    """(line_no, text): every line of the files under ``path`` in file order, cut to ``max_len`` characters.
+def read_lines(spark: SparkSession, path: str, max_len: int | None = 140) -> DataFrame:
+    """(line_no, text): every line of the files under ``path`` in file order, cut to ``max_len`` characters if given.
 
     File order is (file path, split start, position in split); lines of a large
     file stay split across tasks and are numbered by a distributed row index.
@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str, max_len: int = 140) -> DataFrame:
         F.monotonically_increasing_id().alias("_m"),
     )
     numbered = row_index(raw, ["_f", "_b", "_m"], "line_no")
-    return numbered.select("line_no", F.substring("text", 1, max_len).alias("text"))
+    return numbered.select("line_no", (F.substring("text", 1, max_len) if max_len else F.col("text")).alias("text"))
 
 
 def write_lines(df: DataFrame, col: str, order: list, path: str) -> None:
