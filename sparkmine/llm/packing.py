@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from sparkmine.sources.tables import read_table
 
 WINDOW = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -48,9 +48,14 @@ class WordIds:
         if None in parts:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            new = {w for w in words if w not in self.known}
+            # Letters and the comma or full stop after them are always separate tokens.
+            marked = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
+            plain = [w for w in {*(new - marked), *(w[:-1] for w in marked), b",", b"."} if w not in self.known]
+            for word, found in zip(plain, self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
+            for word in marked:
+                self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
             parts = map(self.known.__getitem__, words)
         return b"".join(parts)
 
