@@ -368,3 +368,19 @@ def strict_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.join(cat, "global_proc_id", "inner").select(
         "id", "global_proc_id", "service_date", "count", "procedure_code", "proc_type"
     )
+
+
+# Pairs of patient and procedure billed from 2014 on but never before.
+EXCEPT_ROWS_SQL = """
+SELECT id, global_proc_id FROM patient_procedures WHERE service_date >= TIMESTAMP '2014-01-01'
+EXCEPT
+SELECT id, global_proc_id FROM patient_procedures WHERE service_date < TIMESTAMP '2014-01-01'
+"""
+
+
+def new_procedures(spark: SparkSession, data_dir: str, cutoff: str = "2014-01-01 00:00:00 UTC") -> DataFrame:
+    """Distinct (id, global_proc_id) billed at or after ``cutoff`` that no earlier record has; nulls equal nulls."""
+    rows = procedures(spark, data_dir)
+    limit = F.lit(cutoff).cast("timestamp")
+    pairs = lambda when: rows.where(when).select("id", "global_proc_id")
+    return pairs(F.col("service_date") >= limit).subtract(pairs(F.col("service_date") < limit))

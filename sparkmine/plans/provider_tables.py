@@ -21,6 +21,7 @@ from sparkmine.session import output_dir
 from sparkmine.sources.files import read_delimited, write_delimited
 from sparkmine.sources.keyed import upsert
 from sparkmine.sources.sinks import materialize as materialize_table
+from sparkmine.plans.claims import ingest_provider_charges
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.text import read_lines, write_lines
 
@@ -451,3 +452,17 @@ def apply_charge_batches(spark: SparkSession, path: str, batches: list[DataFrame
     for b in batches:
         out = upsert(spark, path, b, CHARGE_KEY)
     return out
+
+
+def provider_state_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's charge against the median charge for the same procedure in its state.
+
+    The exact median comes from a partial aggregation of value counts; a median of 0 gives no ratio.
+    """
+    charges = ingest_provider_charges(spark, data_dir).select("provider_id", "procedure_code", "state", "ave_provider_charge")
+    group = ["state", "procedure_code"]
+    middle = charges.groupBy(*group).agg(F.count("*").alias("n_providers"), F.expr("percentile(ave_provider_charge, 0.5)").alias("median_charge"))
+    ratio = F.when(F.col("median_charge") != 0, F.col("ave_provider_charge") / F.col("median_charge"))
+    return charges.join(middle, group).select(
+        "provider_id", "procedure_code", "state", "ave_provider_charge", "n_providers", "median_charge", ratio.alias("charge_ratio")
+    )

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmine.session import output_dir
 
@@ -50,3 +51,20 @@ def materialize(spark: SparkSession, path: str, build) -> DataFrame:
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not move the built table into {path}")
     return spark.read.parquet(path)
+
+
+def append_rows(spark: SparkSession, path: str, delivery: DataFrame, force: bool = False) -> DataFrame:
+    """Add rows to the Parquet table at ``path``, which keeps its own columns and types; returns the table.
+
+    Columns match by name in any case; those that the delivery lacks are null.
+    A column that the table lacks is dropped with ``force`` and otherwise an
+    error, raised before anything is written.
+    """
+    schema = spark.read.parquet(path).schema
+    given = {c.lower(): c for c in delivery.columns}
+    unknown = set(given) - {f.name.lower() for f in schema}
+    if unknown and not force:
+        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
+    value = lambda f: F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None)
+    delivery.select(*[value(f).cast(f.dataType).alias(f.name) for f in schema]).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
