@@ -10,8 +10,10 @@ the last of them is cut at powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -19,11 +21,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from sparkmine.sources.tables import read_table
 
 WINDOW = 2048
 CACHED_WORDS = 800_000
+# How the vocabulary cuts a lower-case ASCII word before merging.
+RUNS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+").findall
+PRINTS = re.compile(rb"[!-~]*").fullmatch
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -31,15 +37,47 @@ class WordIds:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of words.
 
     The vocabulary must drop white space, so that the ids of a text are those of
-    its words, one after the other, and ignore the case of letters.
+    its words, one after the other, ignore the case of letters, cut words into
+    runs of letters, single digits and runs of signs, mark the ends of runs, and have special tokens
+    whose names begin with ``<|``.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Runs of lower-case ASCII need no normalising and no further cutting.
+        self.of_runs = Tokenizer(self.tokenizer.model)
+        self.of_runs.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.mark_id, self.mark = next((i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items())
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of further words."""
+        runs = {w: RUNS(w.lower()) for w in words if PRINTS(w) and b"<|" not in w}
+        new = [run for run in set(chain.from_iterable(runs.values())) if run not in self.known]
+        ids = np.array(self.of_runs.encode_batch_fast([b" ".join(new).decode()])[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        self.known.update(zip(new, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        for word, parts in runs.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        # Further words stand between special tokens, which part a text before anything else happens.
+        other = [w for w in words - runs.keys() if b"<|" not in w]
+        ids = self._ids("".join([w.decode() + self.mark for w in other]))
+        ends = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+        ids = ids.tobytes()
+        self.known.update(zip(other, (ids[a + 4 : b] for a, b in zip([-4, *ends], ends)), strict=True))
+        for word in words.difference(runs, other):
+            self.known[word] = self._ids(word.decode()).tobytes()
+
     def encode(self, text: bytes) -> bytes:
         if b"<|" not in text:  # names of special tokens count only as written
             text = text.lower()
@@ -48,14 +86,7 @@ class WordIds:
         if None in parts:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = {w for w in words if w not in self.known}
-            # Letters and the comma or full stop after them are always separate tokens.
-            marked = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
-            plain = [w for w in {*(new - marked), *(w[:-1] for w in marked), b",", b"."} if w not in self.known]
-            for word, found in zip(plain, self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            for word in marked:
-                self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+            self._learn({w for w in words if w not in self.known})
             parts = map(self.known.__getitem__, words)
         return b"".join(parts)
 
