@@ -63,6 +63,21 @@ def test_quotes_rebuild_conversations(spark):
     assert found[2].content == "Bye" and found[6].content == ""
 
 
+def test_repeated_passages_stay_in_their_conversations(spark):
+    # Made-up chats: copies of one chat, then chats that share single turns with it; answers quote two turns.
+    chats = [["hi", "hello", "ok", "ok", "bye"]] * 30 + [["hi", "ok", "hello", "bye", "ok"], ["hello", "ok", "", "ok", "hi"]] * 5
+    rows, expected = [], {}
+    for chat in chats:
+        first = len(rows)
+        for k, text in enumerate(chat):
+            quotes_of = [f"{marks} {chat[k - back]}" for back, marks in ((2, ">>"), (1, ">")) if k >= back]
+            expected[len(rows)] = (first, k, len(rows) - 1 if k else None)
+            rows.append((len(rows), "\n".join([*quotes_of, text])))
+    table = spark.createDataFrame(rows, "message_id long, text string")
+    found = {r.message_id: (r.conversation_id, r.depth, r.reply_to) for r in quotes.conversations(table).collect()}
+    assert found == expected
+
+
 def test_scores_count_words_exactly(spark):
     texts = ["The cat sat", "the cat ran", None, "the dog", "the Zebra cat"]
     rows = [(k, t, k == 4) for k, t in enumerate(texts)]
