@@ -89,3 +89,19 @@ def test_scores_count_words_exactly(spark):
     assert (found[4].n_tokens, found[4].n_known, found[4].train_tokens) == (4, 3, total)
     assert abs(found[4].base_score - expected) < 1e-9
     assert all(np.isfinite(r.score) and r.score < 0 for r in found.values())
+
+
+def test_every_subword_is_scored_with_context():
+    lm = attention_lm
+    starts, scored = lm.windows(np.array([100, 3]))
+    assert (scored[(starts > 0) & (starts < 100)] >= lm.WINDOW // 2).all()
+    ids, sizes = np.array([5, 6, 7, 8]), np.array([3, 1])
+    model = lm.fit_model([ids, ids[::-1]] * 3, [sizes] * 6, 20, rounds=5)
+    spelled = lm.word_scores(model, [ids], [sizes])[0]
+    group, closes = model["group"][ids], np.array([0, 0, 1, 1])
+    state = np.full((1, lm.WINDOW), 2 * lm.END + 1)
+    state[0, 1:5] = 2 * group + closes
+    chance, whole = lm.forward(model, state)[:2]
+    each = np.log(chance[np.arange(5), [*group, lm.END]] / whole[:5])
+    each[:4] += np.where([1, 0, 0, 1], model["first"][ids], model["later"][ids]) + np.where(closes, model["closes"][ids], model["goes_on"][ids])
+    assert np.allclose(spelled, [each[:3].sum(), each[3], each[4]], atol=1e-4)
