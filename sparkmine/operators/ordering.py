@@ -5,7 +5,6 @@ ordering it needs. Global numbering never funnels a fact table through one
 task: rows are range-partitioned on the sort keys, the sorted layout is
 checkpointed (so every later read sees the same layout, even after an executor
 is lost), and each partition adds the row count of the partitions before it.
-Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -51,20 +50,30 @@ def sorted_layout(df: DataFrame, order: OrderSpec) -> DataFrame:
 
 
 def row_index(df: DataFrame, order: OrderSpec, name: str = "row_number") -> DataFrame:
-    """Gap-free 1-based row number under ``order`` (ties broken by the order given)."""
+    """Gap-free 1-based row number under ``order`` (ties broken by the order given).
+
+    The rows before each partition come from a table with one row per
+    partition, which joins as a broadcast.
+    """
     fixed = sorted_layout(df, order)
-    counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("m0")).collect()
-    offsets = {}
-    running = 0
-    for r in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[r["_pid"]] = (running, r["m0"])
-        running += r["n"]
-    if not offsets:
-        return fixed.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("long"))
-    base = F.create_map(*[x for pid, (off, _) in offsets.items() for x in (F.lit(pid), F.lit(off))])
-    first = F.create_map(*[x for pid, (_, m0) in offsets.items() for x in (F.lit(pid), F.lit(m0))])
-    idx = base[F.col("_pid")] + (F.col("_mid") - first[F.col("_pid")]) + F.lit(1)
-    return fixed.withColumn(name, idx.cast("long")).drop("_pid", "_mid")
+    sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    earlier = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    shift = sizes.select("_pid", (F.coalesce(earlier, F.lit(0)) - F.col("_m0") + 1).alias("_shift"))
+    numbered = fixed.join(F.broadcast(shift), "_pid").withColumn(name, (F.col("_mid") + F.col("_shift")).cast("long"))
+    return numbered.drop("_pid", "_mid", "_shift")
+
+
+def _join_carry(rows: DataFrame, chunks: DataFrame, by: Sequence[str], carry: dict[str, Column]) -> DataFrame:
+    """Add to ``rows`` what earlier chunks of their group hand on; null in a group's first chunk.
+
+    ``chunks`` has one row per partition and group, ``carry`` expressions over
+    it. Groups are contiguous in the sorted layout, so only the first group of
+    a partition can have an earlier chunk: at most one row per partition is
+    handed on, and it joins as a broadcast.
+    """
+    place = Window.partitionBy(*by).orderBy("_pid")
+    handed = chunks.select("_pid", *by, F.row_number().over(place).alias("_chunk"), *[c.alias(n) for n, c in carry.items()])
+    return join_null_safe(rows, F.broadcast(handed.where("_chunk > 1").drop("_chunk")), ["_pid", *by], "left")
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order: OrderSpec, values: dict[str, Column]) -> DataFrame:
@@ -72,8 +81,7 @@ def running_sums(df: DataFrame, by: Sequence[str], order: OrderSpec, values: dic
 
     Rows are range-sorted on (by, order) and checkpointed, so a hot group spans
     several partitions. Sums run inside each (partition, group) chunk, and each
-    chunk adds the totals of the same group's earlier chunks, taken from a
-    table with one row per chunk.
+    chunk adds the totals of the same group's earlier chunks.
     """
     fixed = sorted_layout(df, [*by, *order])
     chunk = Window.partitionBy("_pid", *by).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
@@ -82,12 +90,9 @@ def running_sums(df: DataFrame, by: Sequence[str], order: OrderSpec, values: dic
         out = out.withColumn(name, F.sum(v).over(chunk))
     totals = fixed.groupBy("_pid", *by).agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        "_pid", *by, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_c_{n}") for n in values]
-    )
-    joined = join_null_safe(out, carry, ["_pid", *by], "left")
+    joined = _join_carry(out, totals, by, {f"_c_{n}": F.sum(f"_t_{n}").over(before) for n in values})
     for n in values:
-        joined = joined.withColumn(n, F.col(n) + F.col(f"_c_{n}"))
+        joined = joined.withColumn(n, F.col(n) + F.coalesce(F.col(f"_c_{n}"), F.lit(0)))
     return joined.drop("_pid", "_mid", *[f"_c_{n}" for n in values])
 
 
@@ -103,14 +108,35 @@ def lag_values(df: DataFrame, by: Sequence[str], order: OrderSpec, cols: dict[st
     for name, src in cols.items():
         out = out.withColumn(name, F.lag(src).over(chunk))
     lasts = fixed.groupBy("_pid", *by).agg(*[F.max_by(src, "_mid").alias(f"_l_{n}") for n, src in cols.items()])
-    prev = Window.partitionBy(*by).orderBy("_pid")
-    carry = lasts.select("_pid", *by, *[F.lag(f"_l_{n}").over(prev).alias(f"_p_{n}") for n in cols])
-    joined = join_null_safe(out, carry, ["_pid", *by], "left")
+    previous = Window.partitionBy(*by).orderBy("_pid")
+    joined = _join_carry(out, lasts, by, {f"_p_{n}": F.lag(f"_l_{n}").over(previous) for n in cols})
     for n in cols:
         joined = joined.withColumn(n, F.when(F.col("_first"), F.col(f"_p_{n}")).otherwise(F.col(n)))
     return joined.drop("_pid", "_mid", "_first", *[f"_p_{n}" for n in cols])
 
 
+def sessions(df: DataFrame, by: Sequence[str], at: Column, max_gap: float, name: str = "session") -> DataFrame:
+    """Number the runs of each group's rows: a row more than ``max_gap`` after the previous one starts the next run.
+
+    ``at`` is a numeric position such as a time in seconds. Runs have no
+    greatest length: each partition numbers its own rows, and a group that
+    spans partitions goes on from the number reached before. Rows without a
+    position belong to their group's first run.
+    """
+    fixed = sorted_layout(df.withColumn("_at", at), [*by, "_at"])
+    chunk = Window.partitionBy("_pid", *by).orderBy("_mid")
+    apart = F.coalesce(F.col("_at") - F.lag("_at").over(chunk) > max_gap, F.lit(False)).cast("int")
+    local = fixed.withColumn("_apart", apart).withColumn(name, F.sum("_apart").over(chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    chunks = local.groupBy("_pid", *by).agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"), F.max(name).alias("_runs"))
+    place = Window.partitionBy(*by).orderBy("_pid")
+    opens = F.coalesce(F.col("_from") - F.lag("_to").over(place) > max_gap, F.lit(False)).cast("int")
+    chunks = chunks.withColumn("_opens", opens)
+    reached = F.sum(F.col("_runs") + F.col("_opens")).over(place.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_runs")
+    joined = _join_carry(local, chunks, by, {"_reached": reached})
+    number = F.col(name) + F.coalesce(F.col("_reached"), F.lit(0)) + 1
+    return joined.withColumn(name, number.cast("int")).drop("_pid", "_mid", "_at", "_apart", "_reached")
+
+
 def top_k(df: DataFrame, order: OrderSpec, k: int, name: str = "rank") -> DataFrame:
     """First ``k`` rows of a sort, numbered 1..k (TakeOrderedAndProject, no full sort)."""
     keys = _cols(order)

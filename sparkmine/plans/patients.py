@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.keys import hash_normal, hash_uniform, natural_sort_key
-from sparkmine.operators.ordering import lag_values, running_sums, top_k
+from sparkmine.operators.ordering import lag_values, running_sums, sessions, top_k
 from sparkmine.sources.sinks import write_job_table
 from sparkmine.sources.tables import read_table
 
@@ -332,6 +332,37 @@ def dedupe_latest_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(procedures(spark, data_dir))
 
 
+# DuckDB statement: runs of billed procedures without a gap of more than 30 days.
+CARE_EPISODES_SQL = f"""
+WITH s AS (SELECT *, service_date - lag(service_date) OVER (PARTITION BY id ORDER BY service_date) > INTERVAL 30 DAY AS opens
+           FROM ({DEDUPE_LATEST_PROCEDURES_SQL})),
+e AS (SELECT *, 1 + count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY service_date) AS episode FROM s),
+g AS (SELECT id, episode, min(service_date) AS start_date, max(service_date) AS end_date, count(DISTINCT service_date) AS n_days,
+             count(DISTINCT global_proc_id) AS n_procs, CAST(coalesce(sum("count"), 0) AS BIGINT) AS total_count FROM e GROUP BY id, episode)
+SELECT id, CAST(episode AS INTEGER) AS episode, start_date, end_date, n_days, n_procs, total_count,
+       CAST(date_diff('day', lag(end_date) OVER (PARTITION BY id ORDER BY episode), start_date) AS INTEGER) AS days_since_previous
+FROM g
+"""
+
+
+def episodes(billed: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Episodes of care per patient: billed procedures with no more than ``max_gap_days`` between one and the next."""
+    day = 86_400_000_000
+    numbered = sessions(billed, ["id"], F.unix_micros("service_date"), max_gap_days * day, "episode")
+    found = numbered.groupBy("id", "episode").agg(
+        F.min("service_date").alias("start_date"), F.max("service_date").alias("end_date"),
+        F.count_distinct("service_date").alias("n_days"), F.count_distinct("global_proc_id").alias("n_procs"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_count"))
+    earlier = F.lag("end_date").over(Window.partitionBy("id").orderBy("episode"))
+    gap = F.floor((F.unix_micros("start_date") - F.unix_micros(earlier)) / day).cast("int")
+    return found.withColumn("days_since_previous", gap)
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's billed procedures as episodes of care, for readmission and case review."""
+    return episodes(dedupe_latest_procedures(spark, data_dir))
+
+
 # DuckDB statement: billed rows of reviewed patients, numbered per patient.
 SEMI_JOIN_REVIEWED_SQL = """
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY service_date, global_proc_id, received_at, "count" NULLS FIRST)
