@@ -4,8 +4,9 @@ Counting runs on Spark: one grouped aggregate gives n(var, value, class) and
 one gives n(var_i, value_i, var_j, value_j, class) for every input pair, so
 the cost is linear in rows and the results are bounded by the number of
 category combinations, not by the data. Structure search (mutual
-information, a Chow-Liu maximum spanning tree, G-tests) then runs on those
-small count tables on the driver. Scoring is a narrow projection: each
+information, a Chow-Liu maximum spanning tree) then runs on those
+small count tables on the driver; the parent-child and Markov-blanket
+structures take their inputs from ``sparkmine.ml.dependence``. Scoring is a narrow projection: each
 input's conditional log-probabilities enter as a map literal looked up by
 the row's value (and its tree parent's value), with no join or shuffle.
 
@@ -23,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.ml.distributions import chi2_sf
+from sparkmine.ml.dependence import direct_neighbours, layered_tests, markov_blanket, profiles
 
 MISSING = "_MISSING_"
 STRUCTURES = ["naive", "tree_augmented", "parent_child", "markov_blanket"]
@@ -89,12 +90,6 @@ class Counts:
             out += k / self.n * math.log(k * self.classes[c] / (na * nb))
         return out
 
-    def g_test_p(self, var: str) -> float:
-        """p-value of the G-test of independence between var and the class (chi-square tail)."""
-        g = 2.0 * self.n * self.mutual_information(var)
-        dof = max((len(self.levels[var]) - 1) * (len(self.classes) - 1), 1)
-        return chi2_sf(g, dof)
-
 
 def chow_liu(counts: Counts, names: Sequence[str]) -> dict[str, str | None]:
     """Tree parent of each input: maximum spanning tree on I(a; b | class), rooted at the first input."""
@@ -113,9 +108,36 @@ def chow_liu(counts: Counts, names: Sequence[str]) -> dict[str, str | None]:
     return parent
 
 
+def blanket_links(counted: DataFrame, names: Sequence[str], near: Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """(children of the class, other parent per child) of the class's Markov blanket.
+
+    Members of the blanket that are directly linked to the class are its
+    children. Each other member becomes the second parent of the child given
+    which it tells most about the class; a member that finds no free child is
+    linked to the class itself.
+    """
+    blanket = [r["column_name"] for r in markov_blanket(counted, "_c", names) if r["in_blanket"]]
+    children = [v for v in blanket if v in near] or blanket or list(names)
+    others = [v for v in blanket if v not in children]
+    links = [(v, c) for v in others for c in children]
+    told = dict(zip(links, (g2 - 2 * df for g2, df in layered_tests(counted, "_c", [(v, [c]) for v, c in links]))))
+    parents: dict[str, str] = {}
+    for v in others:
+        free = [c for c in children if c not in parents and c not in others]
+        if free:
+            parents[max(free, key=lambda c: told[(v, c)])] = v
+        else:
+            children.append(v)
+    return children, parents
+
+
 @dataclass
 class BayesNet:
-    """Class node with input children; each input has at most one other input as parent."""
+    """Class node with input children; each child has at most one other input as parent.
+
+    A parent need not be a child of the class itself: in a Markov blanket it may
+    bear on the class only through the child that both share.
+    """
 
     structure: str
     target: str
@@ -138,8 +160,13 @@ class BayesNet:
         elif structure == "tree_augmented":
             chosen, parents = names, chow_liu(counts, names)
         else:
-            chosen = [v for v in names if counts.g_test_p(v) < alpha] or names
-            parents = {} if structure == "parent_child" else chow_liu(counts, chosen)
+            counted = profiles(data, "_c", names)
+            near = [r["column_name"] for r in direct_neighbours(counted, "_c", names, alpha) if r["selected"]]
+            if structure == "parent_child":
+                chosen, parents = near or names, {}
+            else:
+                chosen, parents = blanket_links(counted, names, near)
+            counted.unpersist()
         return cls(structure, target, chosen, {v: parents.get(v) for v in chosen}, counts)
 
     def _log_table(self, var: str) -> Column:

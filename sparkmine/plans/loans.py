@@ -755,12 +755,12 @@ def tan_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parent_child_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network over the inputs that the G-test finds dependent on loan default, as its children."""
+    """Network over the inputs directly linked to loan default, leaving out those that another input explains away."""
     return _bayes_scores(spark, data_dir, "parent_child")
 
 
 def markov_blanket_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Markov-blanket network: the dependent inputs plus a tree of links among them."""
+    """Network over the Markov blanket of loan default: its children and their other parents."""
     return _bayes_scores(spark, data_dir, "markov_blanket")
 
 
@@ -789,7 +789,7 @@ def best_bayes_network(spark: SparkSession, data_dir: str) -> DataFrame:
     write_job_table(spark, edges.select(F.when(F.col("parent") == "_c", "bad").otherwise(F.col("parent")).alias("parent"),
                                         "child"), "best_bayes_network", "edges")
     importance = spark.createDataFrame(
-        [(v, net.counts.mutual_information(v), int(v in net.inputs)) for v in net.counts.levels],
+        [(v, net.counts.mutual_information(v), int(any(v in e for e in net.edges))) for v in net.counts.levels],
         "input string, mutual_information double, in_network int")
     write_job_table(spark, importance, "best_bayes_network", "variable_importance")
     return spark.createDataFrame(
