@@ -9,6 +9,7 @@ inputs form.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -34,10 +35,13 @@ def layered_tests(counted: DataFrame, target: str, tests: Sequence[tuple[str, Se
     """
     if not tests:
         return []
-    cells = [F.struct(F.lit(k).alias("test"), F.col(x).cast("string").alias("x"),
-                      F.array(*[F.col(g).cast("string") for g in given]).cast("array<string>").alias("layer"))
-             for k, (x, given) in enumerate(tests)]
-    cell = counted.select(F.col(target).alias("c"), "_n", F.explode(F.array(*cells)).alias("_s")).groupBy(
+    names = sorted({v for x, given in tests for v in (x, *given)})
+    plan = [{"test": k, "x": names.index(x), "given": [names.index(g) for g in given]} for k, (x, given) in enumerate(tests)]
+    wanted = F.from_json(F.lit(json.dumps(plan)), "array<struct<test: int, x: int, given: array<int>>>")
+    level = F.array(*[F.col(v).cast("string") for v in names])
+    rows = F.transform(wanted, lambda t: F.struct(
+        t["test"].alias("test"), F.get(level, t["x"]).alias("x"), F.transform(t["given"], lambda g: F.get(level, g)).alias("layer")))
+    cell = counted.select(F.col(target).alias("c"), "_n", F.explode(rows).alias("_s")).groupBy(
         "_s.test", "_s.layer", "_s.x", "c").agg(F.sum("_n").alias("n"))
     total = lambda *more: F.sum("n").over(Window.partitionBy("test", "layer", *more))
     term = F.col("n") * F.log(F.col("n") * total() / (total("x") * total("c")))

@@ -117,12 +117,7 @@ def dense_gram(df: DataFrame, vec: str, center: np.ndarray | None = None) -> tup
         rows = [g[i] for i in range(d)] + [s, count]
         yield pd.DataFrame({"i": keys, "v": [r.tolist() for r in rows]})
 
-    parts = df.select(vec).mapInPandas(part, "i int, v array<double>")
-    zero = F.array_repeat(F.lit(0.0), d)
-    summed = parts.groupBy("i").agg(
-        F.aggregate(F.collect_list("v"), zero, lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q)).alias("v")
-    ).collect()
-    by_key = {r["i"]: np.array(r["v"]) for r in summed}
+    by_key = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"))
     g = np.stack([by_key[i] for i in range(d)])
     return g, by_key[-1], int(round(by_key[-2][0]))
 
@@ -149,12 +144,9 @@ def project(df: DataFrame, vec: str, basis: np.ndarray, out: str, center: np.nda
     return df.mapInPandas(part, schema)
 
 
-def _sum_rows(parts: DataFrame, width: int) -> dict[int, np.ndarray]:
-    zero = F.array_repeat(F.lit(0.0), width)
-    summed = parts.groupBy("i").agg(
-        F.aggregate(F.collect_list("v"), zero, lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q)).alias("v")
-    ).collect()
-    return {r["i"]: np.array(r["v"]) for r in summed}
+def _sum_rows(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Sum of the tasks' partial rows ``v`` per matrix row ``i``, two at a time: no task holds a list of partials."""
+    return dict(parts.rdd.map(lambda r: (r["i"], np.asarray(r["v"]))).reduceByKey(lambda a, b: a + b).collect())
 
 
 def column_sums(df: DataFrame, vec: str) -> tuple[np.ndarray, int]:
@@ -169,8 +161,7 @@ def column_sums(df: DataFrame, vec: str) -> tuple[np.ndarray, int]:
         if s is not None:
             yield pd.DataFrame({"i": [0, 1], "v": [s.tolist(), [float(n)] + [0.0] * (len(s) - 1)]})
 
-    d = len(df.select(vec).first()[0])
-    got = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"), d)
+    got = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"))
     return got[0], int(round(got[1][0]))
 
 
@@ -195,7 +186,7 @@ def gram_times(df: DataFrame, vec: str, basis: np.ndarray, center: np.ndarray |
         if seen:
             yield pd.DataFrame({"i": np.arange(d), "v": [row.tolist() for row in acc]})
 
-    got = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"), k)
+    got = _sum_rows(df.select(vec).mapInPandas(part, "i int, v array<double>"))
     bc.unpersist()
     return np.stack([got.get(i, np.zeros(k)) for i in range(d)])
 

@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.ml.reduce import dense_gram
+
 
 def cross_products(df: DataFrame, cols: Sequence[Column]) -> tuple[np.ndarray, int]:
     """Z'Z with a leading column of ones, and the row count, in one pass."""
@@ -75,6 +77,25 @@ def fit_from_gram(g: np.ndarray, x_idx: Sequence[int], y_idx: int, n: int) -> Li
     return LinearFit(beta, xtx_inv, sse, sst, n)
 
 
+def fit_overlapping(df: DataFrame, x: str, y: str, width: int) -> np.ndarray:
+    """Least squares of ``y`` on an intercept and an array column of ``width`` inputs that may depend on each other.
+
+    The rows' summed cross-products are scaled to unit diagonal and solved in
+    their eigenvectors; directions without variance get no weight, which
+    leaves the fitted values of the rows unchanged. Returns the intercept and
+    the weights, all 0 without rows.
+    """
+    g = np.zeros((width + 2, width + 2))
+    if df.take(1):
+        g = dense_gram(df.select(F.concat(F.array(F.lit(1.0)), F.col(x), F.array(F.col(y))).alias("z")), "z")[0]
+    size = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))
+    scaled = g / np.outer(size, size)
+    values, vectors = np.linalg.eigh(scaled[:-1, :-1])
+    sound = values > 1e-10 * max(values.max(), 1e-300)
+    beta = vectors[:, sound] @ ((vectors[:, sound].T @ scaled[:-1, -1]) / values[sound])
+    return beta * size[-1] / size[:-1]
+
+
 def linear(beta: Sequence[float], xs: Sequence[Column]) -> Column:
     """beta0 + sum beta_i x_i as a column."""
     out = F.lit(float(beta[0]))

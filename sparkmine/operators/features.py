@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.keys import hash_uniform
-from sparkmine.operators.ordering import row_index
+from sparkmine.operators.ordering import carry_forward
+from sparkmine.operators.profile import value_positions
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
@@ -95,17 +96,17 @@ def draw_observed(df: DataFrame, key: str, cols: Sequence[str], seed: int = 1234
     """Fill nulls with draws from each column's observed values, proportional to frequency.
 
     A draw picks the observed value at a hash-uniform position in the column's
-    sorted non-null values, which is a frequency-weighted draw. All columns are
-    numbered by one distributed sort of the long (column, value) table, and the
-    draws are an equi-join on (column, position).
+    sorted non-null values, which is a frequency-weighted draw. Each distinct
+    value is one row at the first position it takes, and a draw takes the latest
+    value at or before its own position, so a frequent value costs no more than
+    a rare one.
     """
     long = long_form(df, [key], {c: F.col(c).cast("double") for c in cols})
-    observed = long.where(F.col("value").isNotNull()).select("column_name", "value")
-    numbered = row_index(observed, ["column_name", "value"], "_g")
-    starts = numbered.groupBy("column_name").agg(F.min("_g").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    indexed = numbered.join(starts, "column_name").select("column_name", (F.col("_g") - F.col("_s")).alias("_pos"), F.col("value").alias("_drawn"))
-    wanted = long.where(F.col("value").isNull()).join(starts, "column_name").select(
-        key, "column_name",
-        F.floor(hash_uniform(F.col(key), seed, F.col("column_name")) * F.col("_n")).cast("long").alias("_pos"),
-    )
-    return wanted.join(indexed, ["column_name", "_pos"]).select(key, "column_name", "_drawn")
+    held = value_positions(long, ["column_name"], "value")
+    sizes = held.groupBy("column_name").agg(F.max("_to").alias("_n"))
+    position = F.floor(hash_uniform(F.col(key), seed, F.col("column_name")) * F.col("_n")).cast("long")
+    wanted = long.where(F.col("value").isNull()).join(F.broadcast(sizes), "column_name").select(
+        key, "column_name", position.alias("_pos"), "value", F.lit(True).alias("_wanted"))
+    starts = held.select("column_name", F.col("_from").alias("_pos"), "value", F.lit(False).alias("_wanted"))
+    filled = carry_forward(wanted.unionByName(starts, allowMissingColumns=True), ["column_name"], ["_pos", "_wanted"], "_drawn", "value")
+    return filled.where("_wanted").select(key, "column_name", "_drawn")

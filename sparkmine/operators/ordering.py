@@ -115,6 +115,17 @@ def lag_values(df: DataFrame, by: Sequence[str], order: OrderSpec, cols: dict[st
     return joined.drop("_pid", "_mid", "_first", *[f"_p_{n}" for n in cols])
 
 
+def carry_forward(df: DataFrame, by: Sequence[str], order: OrderSpec, name: str, value: str) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` of the group up to and including each row (an as-of lookup)."""
+    fixed = sorted_layout(df, [*by, *order])
+    upto = Window.partitionBy("_pid", *by).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    out = fixed.withColumn(name, F.last(value, ignorenulls=True).over(upto))
+    lasts = fixed.groupBy("_pid", *by).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_mid"))).alias("_latest"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    joined = _join_carry(out, lasts, by, {"_carried": F.last("_latest", ignorenulls=True).over(before)})
+    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_pid", "_mid", "_carried")
+
+
 def sessions(df: DataFrame, by: Sequence[str], at: Column, max_gap: float, name: str = "session") -> DataFrame:
     """Number the runs of each group's rows: a row more than ``max_gap`` after the previous one starts the next run.
 

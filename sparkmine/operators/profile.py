@@ -1,10 +1,8 @@
 """Profiling operators: exact quantiles, moments, frequencies and box statistics.
 
-Exact quantiles never gather a group into one task: values are numbered by a
-distributed global sort on (group, value), each group's first number is
-subtracted, and only the two order statistics around each requested position
-are joined back. A group holding a third of all rows is then spread over many
-range partitions like any other sort.
+Exact quantiles never gather a group into one task: rows are first counted per
+distinct value, so equal values are one row, and running counts over the sorted
+values then tell which value holds each requested position.
 """
 
 from __future__ import annotations
@@ -19,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from sparkmine.operators.ordering import join_null_safe as _null_safe_join, row_index
+from sparkmine.operators.ordering import join_null_safe as _null_safe_join, running_sums
+
+
+def value_positions(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """(by..., value, _from, _to): the 0-based sorted positions [_from, _to) that each distinct non-null value takes."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    reached = running_sums(counts, by, [value], {"_to": F.col("_n")})
+    return reached.select(*by, value, (F.col("_to") - F.col("_n")).alias("_from"), "_to")
 
 
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
@@ -27,31 +32,20 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[st
 
     Returns one row per group with one column per entry of ``probs``.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    numbered = row_index(vals, [*by, "_v"], "_g")
-    starts = numbered.groupBy(*by).agg(F.min("_g").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    positioned = _null_safe_join(numbered, starts, by).select(*by, (F.col("_g") - F.col("_s")).alias("_pos"), "_v")
+    counted = value_positions(df.select(*by, F.col(value).cast("double").alias("_v")), by, "_v")
+    sizes = counted.groupBy(*by).agg(F.max("_to").alias("_n"))
     targets = []
     for name, p in probs.items():
         exact = (F.col("_n") - 1) * F.lit(p)
         lo = F.floor(exact)
-        targets.append(
-            F.struct(F.lit(name).alias("q"), lo.alias("lo"), (exact - lo).alias("frac"))
-        )
-    t = starts.select(*by, "_n", F.explode(F.array(*targets)).alias("t")).select(
-        *by, "_n", "t.q", "t.lo", "t.frac"
-    )
-    pairs = t.select(*by, "q", "frac", F.explode(F.array(F.col("lo"), F.least(F.col("lo") + 1, F.col("_n") - 1))).alias("_pos"), "lo")
-    picked = _null_safe_join(pairs, positioned, [*by, "_pos"])
-    per_q = picked.groupBy(*by, "q").agg(
-        F.max(F.when(F.col("_pos") == F.col("lo"), F.col("_v"))).alias("vlo"),
-        F.max(F.when(F.col("_pos") != F.col("lo"), F.col("_v"))).alias("vhi"),
-        F.first("frac").alias("frac"),
-    )
-    interp = F.when(F.col("vhi").isNull(), F.col("vlo")).otherwise(
-        F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))
-    )
-    per_q = per_q.select(*by, "q", interp.alias("v"))
+        targets.append(F.struct(F.lit(name).alias("q"), lo.alias("lo"), (exact - lo).alias("frac")))
+    asked = _null_safe_join(counted, sizes, by).select(*by, "_v", "_from", "_to", F.explode(F.array(*targets)).alias("t"), "_n")
+    holds = lambda at: (F.col("_from") <= at) & (at < F.col("_to"))
+    lo, hi = F.col("t.lo"), F.least(F.col("t.lo") + 1, F.col("_n") - 1)
+    per_q = asked.where(holds(lo) | holds(hi)).groupBy(*by, F.col("t.q").alias("q")).agg(
+        F.max(F.when(holds(lo), F.col("_v"))).alias("vlo"), F.max(F.when(holds(hi), F.col("_v"))).alias("vhi"),
+        F.first("t.frac").alias("frac"))
+    per_q = per_q.select(*by, "q", (F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))).alias("v"))
     return per_q.groupBy(*by).pivot("q", list(probs)).agg(F.first("v"))
 
 

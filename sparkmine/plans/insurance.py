@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmine.functions.keys import hash_uniform
 from sparkmine.ml.cluster import assign, gap_statistic, lloyd_many
-from sparkmine.ml.regression import cross_products, fit_from_gram
+from sparkmine.ml.regression import cross_products, fit_from_gram, fit_overlapping
 from sparkmine.operators import features as fx
 from sparkmine.operators.columns import select_columns as select_by_spec
 from sparkmine.operators.ordering import row_index as number_rows
@@ -91,8 +92,8 @@ def screen_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen(claims(spark, data_dir))
 
 
-def prepare(df: DataFrame, rare: float = 0.1) -> tuple[DataFrame, list[str], DataFrame, DataFrame]:
-    """(long prepared features, feature names, screening report, cap counts)."""
+def prepare(df: DataFrame, rare: float = 0.1) -> tuple[DataFrame, dict[str, Column], DataFrame, DataFrame]:
+    """(imputed and pooled rows, prepared features as expressions over them, screening report, cap counts)."""
     spark = df.sparkSession
     report = screen(df)
     kept = [r["column_name"] for r in report.where("rejected = 0").collect()]
@@ -100,7 +101,7 @@ def prepare(df: DataFrame, rare: float = 0.1) -> tuple[DataFrame, list[str], Dat
     texts = [c for c in kept if _is_text(df, c)]
     st = fx.column_stats(df.select(*[_present(df, c).alias(c) for c in nums]), nums) if nums else {}
     imputed = df.select(
-        "row_id",
+        "row_id", TARGET,
         *[F.coalesce(F.col(c).cast("double"), F.lit(st[c]["mean"])).alias(c) for c in nums],
         *[F.coalesce(_present(df, c), F.lit("_MISSING_")).alias(c) for c in texts],
     ).cache()
@@ -118,6 +119,7 @@ def prepare(df: DataFrame, rare: float = 0.1) -> tuple[DataFrame, list[str], Dat
             kept_levels.setdefault(r["column_name"], []).append(r["value"])
     pooled = imputed.select(
         "row_id",
+        TARGET,
         *[capped[c].alias(c) for c in nums],
         *[F.when(F.col(c).isin(*kept_levels.get(c, [])), F.col(c)).otherwise(F.lit("_OTHER_")).alias(c) for c in texts],
     ).cache()
@@ -134,24 +136,25 @@ def prepare(df: DataFrame, rare: float = 0.1) -> tuple[DataFrame, list[str], Dat
                 lv = lv[1:]
             for v in lv:
                 feats[f"{c}={v}"] = F.when(F.col(c) == v, F.lit(1.0)).otherwise(F.lit(-1.0))
-    names = list(feats)
-    long_out = fx.long_form(pooled, ["row_id"], feats, name="feature")
-    return long_out, names, report, cap_table
+    return pooled, feats, report, cap_table
 
 
 def insurance_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen, impute, cap, pool rare levels, signed dummies, standardize; written in long form."""
-    long_out, _, report, caps = prepare(claims(spark, data_dir))
+    rows, feats, report, caps = prepare(claims(spark, data_dir))
     write_job_table(spark, report.where("rejected = 1"), "insurance_feature_prep", "rejected_inputs")
     write_job_table(spark, caps, "insurance_feature_prep", "cap_counts")
-    return write_job_table(spark, long_out, "insurance_feature_prep", "prepared")
+    return write_job_table(spark, fx.long_form(rows, ["row_id"], feats, name="feature"), "insurance_feature_prep", "prepared")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(row_id, x): prepared features packed into one vector per row in a fixed feature order."""
-    long_out, names, _, _ = prepare(claims(spark, data_dir))
-    wide = long_out.groupBy("row_id").pivot("feature", names).agg(F.first("value"))
-    return wide.select("row_id", F.array(*[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)) for n in names]).alias("x"))
+    rows, feats, _, _ = prepare(claims(spark, data_dir))
+    return rows.select("row_id", feature_array(feats).alias("x"))
+
+
+def feature_array(feats: dict[str, Column]) -> Column:
+    return F.array(*[F.coalesce(c.cast("double"), F.lit(0.0)) for c in feats.values()])
 
 
 def insurance_cluster_count(spark: SparkSession, data_dir: str, max_k: int = 20, b: int = 10, min_k: int = 2,
@@ -591,3 +594,98 @@ def select_variables(spark: SparkSession, data_dir: str, screen_r2: float = 0.00
         entry[best[0]] = (len(chosen), current)
     rows = [(c, float(r2[c]), int(c in passed), entry.get(c, (None, None))[0], entry.get(c, (None, None))[1]) for c in MEASURES]
     return spark.createDataFrame(rows, "column_name string, r2 double, passed int, step int, cumulative_r2 double")
+
+
+# DuckDB statement: the best two-way split of every screened input by Pearson's chi-square on "a claim occurred".
+SELECT_BY_CHI_SQUARE_SQL = """
+WITH t AS (SELECT *, CASE WHEN claim_amount > 0 THEN 1 ELSE 0 END AS hit FROM policy_claims),
+long AS ({inputs}),
+kept AS (SELECT column_name, text FROM long GROUP BY ALL HAVING count(*) FILTER (v IS NULL) <= 0.2 * count(*)
+         AND (NOT text OR count(DISTINCT v) <= 50)),
+r AS (SELECT column_name, text, v, hit, CASE WHEN text THEN NULL ELSE CAST(v AS DOUBLE) END AS x
+      FROM long JOIN kept USING (column_name, text) WHERE v IS NOT NULL),
+w AS (SELECT *, min(x) OVER (PARTITION BY column_name) AS lo, max(x) OVER (PARTITION BY column_name) AS hi FROM r),
+g AS (SELECT column_name, CASE WHEN text THEN v END AS level,
+             CASE WHEN text THEN 0 WHEN hi = lo THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 50)) + 1, 50) END AS bin,
+             max(x) AS top, count(*) AS n, sum(hit) AS e FROM w GROUP BY 1, 2, 3),
+s AS (SELECT column_name, level, bin, sum(n) OVER c AS nn, sum(e) OVER c AS ee, max(top) OVER b AS top,
+             CASE WHEN level IS NULL THEN sum(n) OVER b ELSE n END AS n, CASE WHEN level IS NULL THEN sum(e) OVER b ELSE e END AS e
+      FROM g WINDOW c AS (PARTITION BY column_name), b AS (PARTITION BY column_name ORDER BY bin)),
+q AS (SELECT *, CASE WHEN n < nn AND ee > 0 AND ee < nn
+                     THEN nn * power(e * (nn - n - ee + e) - (n - e) * (ee - e), 2) / (n * (nn - n) * ee * (nn - ee)) END AS chi2 FROM s),
+f AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY round(chi2, 9) DESC NULLS LAST, bin, level) AS place FROM q)
+SELECT column_name, coalesce(chi2, 0) AS chi2, CASE WHEN chi2 IS NOT NULL AND level IS NULL THEN top END AS split_value,
+       CASE WHEN chi2 IS NOT NULL THEN level END AS split_level, CAST(coalesce(chi2, 0) >= 3.84 AS INTEGER) AS selected
+FROM f WHERE place = 1
+""".format(inputs="\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {str(c in CATEGORY_COLUMNS).lower()} AS text, hit, "
+    + (f"CASE WHEN trim({c}) <> '?' THEN {c} END" if c in CATEGORY_COLUMNS else f"CAST({c} AS VARCHAR)") + " AS v FROM t"
+    for c in CLAIM_COLUMNS if c not in IDS and c != TARGET))
+
+
+def best_splits(df: DataFrame, cols: list[str], hit: Column, bins: int = 50, min_chi2: float = 3.84) -> DataFrame:
+    """The two-way split of each input that separates rows with ``hit`` = 1 from the others best, by Pearson's chi-square.
+
+    One job counts every input's bins and levels. Running sums over the bins
+    then give each numeric split's table, and each text level's own count its
+    table against all other levels, so trying a split costs no pass over the
+    rows. Missing values do not count for their input.
+    """
+    numbers = [c for c in cols if not _is_text(df, c)]
+    cut = fx.equal_width_bins(df, numbers, bins) if numbers else {}
+    none = F.lit(None)
+    entries = [F.struct(F.lit(c).alias("column_name"), (cut[c] if c in cut else none.cast("int")).alias("bin"),
+                        (none.cast("string") if c in cut else _present(df, c)).alias("level"),
+                        (F.col(c).cast("double") if c in cut else none.cast("double")).alias("x")) for c in cols]
+    counts = df.select(hit.cast("int").alias("hit"), F.explode(F.array(*entries)).alias("_s")).select("hit", "_s.*").where(
+        "bin IS NOT NULL OR level IS NOT NULL").groupBy("column_name", "bin", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits"), F.max("x").alias("top"))
+    whole = Window.partitionBy("column_name")
+    upto = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    side = lambda c: F.when(F.col("bin").isNull(), F.col(c)).otherwise(F.sum(c).over(upto)).cast("double")
+    tables = counts.select("column_name", "bin", "level", side("n").alias("n"), side("hits").alias("e"), F.max("top").over(upto).alias("top"),
+                           F.sum("n").over(whole).cast("double").alias("all_n"), F.sum("hits").over(whole).cast("double").alias("all_e"))
+    rest = F.col("all_n") - F.col("n")
+    apart = F.col("e") * (rest - F.col("all_e") + F.col("e")) - (F.col("n") - F.col("e")) * (F.col("all_e") - F.col("e"))
+    margins = F.col("n") * rest * F.col("all_e") * (F.col("all_n") - F.col("all_e"))
+    scored = tables.withColumn("chi2", F.when(margins > 0, F.col("all_n") * apart * apart / margins)).where("chi2 IS NOT NULL")
+    # Equal splits differ by rounding alone; the first of them wins.
+    close = scored.withColumn("best", F.max("chi2").over(whole)).where("chi2 >= best * (1 - 1e-12)")
+    first = close.groupBy("column_name").agg(F.max("best").alias("chi2"), F.min(F.struct("bin", "level", "top")).alias("split"))
+    asked = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return asked.join(first, "column_name", "left").select(
+        "column_name", F.coalesce("chi2", F.lit(0.0)).alias("chi2"), F.col("split.top").alias("split_value"),
+        F.col("split.level").alias("split_level"), (F.coalesce("chi2", F.lit(0.0)) >= min_chi2).cast("int").alias("selected"))
+
+
+def select_by_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy claim inputs that tell whether a claim occurs, by the chi-square of their best two-way split."""
+    d = claims(spark, data_dir)
+    kept = [r["column_name"] for r in screen(d).where("rejected = 0").collect()]
+    return best_splits(d, kept, F.coalesce(F.col(TARGET) > 0, F.lit(False)))
+
+
+def insurance_claim_model(spark: SparkSession, data_dir: str, valid: float = 0.3, seed: int = 12345) -> DataFrame:
+    """Claim amount predicted from the prepared features by least squares, with the error per part.
+
+    Features overlap, so the fit drops directions that the training rows do
+    not determine. The model is written as one coefficient per feature, rows
+    are scored from that table, and the fit statistics of each part are
+    written beside it.
+    """
+    d = claims(spark, data_dir)
+    rows, feats, _, _ = prepare(d)
+    part = F.when(hash_uniform("row_id", seed) < valid, "validate").otherwise("train")
+    data = rows.select("row_id", part.alias("part"), F.col(TARGET).cast("double").alias(TARGET), feature_array(feats).alias("x")).cache()
+    beta = fit_overlapping(data.where((F.col("part") == "train") & F.col(TARGET).isNotNull()), "x", TARGET, len(feats))
+    terms = list(zip(range(len(beta)), ["intercept", *feats], beta.tolist()))
+    model = write_job_table(spark, spark.createDataFrame(terms, "position int, feature string, coefficient double"),
+                            "insurance_claim_model", "coefficients")
+    weights = [r["coefficient"] for r in model.orderBy("position").collect()]
+    dot = F.aggregate(F.zip_with("x", F.array(*[F.lit(w) for w in weights[1:]]), lambda x, w: x * w), F.lit(weights[0]), lambda a, b: a + b)
+    scored = data.select("row_id", "part", TARGET, F.when(F.abs(dot) < 1e-6, 0.0).otherwise(dot).alias("predicted"))
+    error = F.avg((F.col(TARGET) - F.col("predicted")) ** 2)
+    report = scored.groupBy("part").agg(F.count(F.lit(1)).alias("n"), error.alias("part_ase"),
+                                        (1 - F.try_divide(error, F.var_pop(TARGET))).alias("r2"))
+    report = write_job_table(spark, report, "insurance_claim_model", "fit_statistics")
+    return scored.join(F.broadcast(report.select("part", "part_ase")), "part").select("row_id", "part", TARGET, "predicted", "part_ase")

@@ -87,6 +87,33 @@ def influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _diagnostics(data, fit).select("provider_id", "leverage", "residual", "rstudent", "dffits", "cooks_d")
 
 
+def coefficient_changes(data: DataFrame, fit) -> DataFrame:
+    """How far each coefficient moves, in standard errors, when a row is left out (provider_id, term, dfbetas).
+
+    Leaving out row i changes the coefficients by (X'X)^-1 x_i e_i / (1 - h_i),
+    so one inverse matrix serves every row and nothing is fitted again. Null
+    where the fit without the row has no error left to estimate.
+    """
+    xs = [F.lit(1.0), F.col("x1"), F.col("x2")]
+    terms = ["intercept", "x1", "x2"]
+    e = F.col("y") - linear(fit.beta, xs[1:])
+    left = F.lit(1.0) - quadratic_form(fit.xtx_inv, xs[1:])
+    spare = fit.n - 1 - fit.p
+    s_i = F.sqrt((F.lit(fit.sse) - e * e / left) / F.lit(float(spare))) if spare > 0 else F.lit(None).cast("double")
+    rows = []
+    for j, term in enumerate(terms):
+        pull = sum((F.lit(float(c)) * x for c, x in zip(fit.xtx_inv[j], xs)), F.lit(0.0))
+        value = F.try_divide(pull * e, left * s_i * F.lit(math.sqrt(fit.xtx_inv[j, j])))
+        rows.append(F.struct(F.lit(term).alias("term"), F.when(F.abs(value) < 1e-9, 0.0).otherwise(value).alias("dfbetas")))
+    return data.select("provider_id", F.explode(F.array(*rows)).alias("_s")).select("provider_id", "_s.term", "_s.dfbetas")
+
+
+def dfbetas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's pull on each coefficient of the log-log charge regression."""
+    data = regression_data(spark, data_dir).cache()
+    return coefficient_changes(data, _fit(data)[2])
+
+
 def regression_outliers(data: DataFrame) -> DataFrame:
     g, n, fit = _fit(data)
     p = fit.p

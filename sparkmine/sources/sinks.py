@@ -38,7 +38,8 @@ def materialize(spark: SparkSession, path: str, build) -> DataFrame:
 
     A table counts as complete only when its ``_SUCCESS`` marker exists. The
     build is written to a fresh sibling folder and renamed into place, so a job
-    stopped mid-write never leaves a partial table at ``path``.
+    stopped mid-write never leaves a partial table at ``path``. An incomplete
+    folder found there is renamed first and kept beside the table.
     """
     if not _exists_complete(spark, path):
         df = build()
@@ -48,6 +49,10 @@ def materialize(spark: SparkSession, path: str, build) -> DataFrame:
         src = jvm.org.apache.hadoop.fs.Path(staging)
         dst = jvm.org.apache.hadoop.fs.Path(path)
         fs = dst.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(dst):
+            aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.incomplete-{uuid.uuid4().hex}")
+            if not fs.rename(dst, aside):
+                raise RuntimeError(f"could not move the incomplete table at {path} aside")
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not move the built table into {path}")
     return spark.read.parquet(path)

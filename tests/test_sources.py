@@ -151,3 +151,12 @@ def test_natural_sort_against_python(spark):
         return out
 
     assert got == sorted(names, key=key)
+
+
+def test_materialize_replaces_an_incomplete_folder(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    spark.range(7).write.parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    build = lambda: spark.range(3)
+    assert sinks.materialize(spark, path, build).count() == 3
+    assert sinks.materialize(spark, path, lambda: spark.range(5)).count() == 3
