@@ -5,7 +5,9 @@ as its explicit feature map phi(x) = [1, sqrt2 x_i, x_i^2, sqrt2 x_i x_j (i < j)
 phi(x).phi(y) equals the kernel exactly. The primal problem
 1/2 |w|^2 + C sum(hinge) is LinearSVC's (1/n) sum(hinge) + lambda/2 |w|^2 with
 lambda = 1 / (C n), no standardization and no separate intercept (the
-constant feature carries it). Each fit is a distributed MLlib job; only the
+constant feature carries it). A nominal input enters as one 0/1 indicator per
+level; products of two levels of one input are always 0 and left out of the
+map, which keeps the kernel exact. Each fit is a distributed MLlib job; only the
 weight vectors (d(d+3)/2 + 1 numbers per model) reach the driver.
 
 The binary fits of a multiclass model are independent, so they are
@@ -30,16 +32,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators.features import column_stats, zscore
+from sparkmine.operators.features import category_levels, column_stats, zscore
 
 
-def feature_map(xs: Sequence[Column]) -> list[Column]:
-    """Explicit degree-2 polynomial kernel map of the given (standardized) inputs."""
+def feature_map(xs: Sequence[Column], inputs: Sequence[str] | None = None) -> list[Column]:
+    """Explicit degree-2 polynomial kernel map of the given (standardized) inputs.
+
+    ``inputs`` names the input behind each column; columns of the same input
+    are indicators of its levels, of which one at most is set.
+    """
     r2 = math.sqrt(2.0)
+    of = list(inputs) if inputs else list(range(len(xs)))
     terms = [F.lit(1.0)]
     terms += [F.lit(r2) * x for x in xs]
     terms += [x * x for x in xs]
-    terms += [F.lit(r2) * xs[i] * xs[j] for i in range(len(xs)) for j in range(i + 1, len(xs))]
+    terms += [F.lit(r2) * xs[i] * xs[j] for i in range(len(xs)) for j in range(i + 1, len(xs)) if of[i] != of[j]]
     return terms
 
 
@@ -54,26 +61,30 @@ def margin(weights: np.ndarray, phi: Sequence[Column]) -> Column:
 
 @dataclass
 class Prepared:
-    """Standardization learned on training rows: inputs with their means and sample deviations."""
+    """Coding learned on training rows: means and sample deviations of the numeric inputs, levels of the nominal ones."""
 
     inputs: list[str]
     means: list[float]
     sds: list[float]
+    levels: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, df: DataFrame, inputs: Sequence[str]) -> "Prepared":
+    def fit(cls, df: DataFrame, inputs: Sequence[str], nominal: Sequence[str] = ()) -> "Prepared":
         st = column_stats(df, inputs)
-        return cls(list(inputs), [st[c]["mean"] or 0.0 for c in inputs], [st[c]["sd"] or 0.0 for c in inputs])
+        return cls(list(inputs), [st[c]["mean"] or 0.0 for c in inputs], [st[c]["sd"] or 0.0 for c in inputs],
+                   category_levels(df, nominal))
 
     def complete(self, df: DataFrame) -> DataFrame:
         """Rows with every input present."""
         cond = F.lit(True)
-        for c in self.inputs:
+        for c in [*self.inputs, *self.levels]:
             cond = cond & F.col(c).isNotNull()
         return df.where(cond)
 
     def phi(self) -> list[Column]:
-        return feature_map([zscore(F.col(c), m, s) for c, m, s in zip(self.inputs, self.means, self.sds)])
+        coded = [(c, zscore(F.col(c), m, s)) for c, m, s in zip(self.inputs, self.means, self.sds)]
+        coded += [(c, F.when(F.col(c) == v, 1.0).otherwise(0.0)) for c, levels in self.levels.items() for v in levels]
+        return feature_map([x for _, x in coded], [c for c, _ in coded])
 
 
 def _concurrently(fn, items, parallelism: int) -> list:
@@ -116,9 +127,9 @@ class PairwiseSVM:
 
     @classmethod
     def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25,
-            parallelism: int = 4) -> "PairwiseSVM":
+            parallelism: int = 4, nominal: Sequence[str] = ()) -> "PairwiseSVM":
         rows = df.where(F.col(target).isNotNull())
-        prep = Prepared.fit(rows, inputs)
+        prep = Prepared.fit(rows, inputs, nominal)
         rows = prep.complete(rows).cache()
         levels = sorted(r[0] for r in rows.select(target).distinct().collect())
         model = cls(prep, target, levels)
@@ -180,7 +191,7 @@ class PairwiseSVM:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a small table: preparation, levels and one weight row per pair."""
         meta = json.dumps({"inputs": self.prep.inputs, "means": self.prep.means, "sds": self.prep.sds,
-                           "target": self.target, "levels": self.levels})
+                           "nominal": self.prep.levels, "target": self.target, "levels": self.levels})
         rows = [(meta, i, j, [float(w) for w in self.weights[(i, j)]]) for i, j in self.pairs]
         spark.createDataFrame(rows, "meta string, i int, j int, weights array<double>").coalesce(1).write.mode(
             "overwrite").parquet(path)
@@ -189,7 +200,8 @@ class PairwiseSVM:
     def load(cls, spark: SparkSession, path: str) -> "PairwiseSVM":
         rows = spark.read.parquet(path).collect()
         meta = json.loads(rows[0]["meta"])
-        model = cls(Prepared(meta["inputs"], meta["means"], meta["sds"]), meta["target"], meta["levels"])
+        prep = Prepared(meta["inputs"], meta["means"], meta["sds"], meta.get("nominal", {}))
+        model = cls(prep, meta["target"], meta["levels"])
         for r in rows:
             model.weights[(r["i"], r["j"])] = np.asarray(r["weights"], dtype=float)
         return model
@@ -206,9 +218,9 @@ class OneVsRestSVM:
 
     @classmethod
     def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25,
-            parallelism: int = 4) -> "OneVsRestSVM":
+            parallelism: int = 4, nominal: Sequence[str] = ()) -> "OneVsRestSVM":
         rows = df.where(F.col(target).isNotNull())
-        prep = Prepared.fit(rows, inputs)
+        prep = Prepared.fit(rows, inputs, nominal)
         rows = prep.complete(rows).cache()
         levels = sorted(r[0] for r in rows.select(target).distinct().collect())
         phi = prep.phi()
@@ -218,6 +230,20 @@ class OneVsRestSVM:
         rows.unpersist()
         return cls(prep, target, levels, weights)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a small table: preparation, levels and one weight row per level."""
+        meta = json.dumps({"inputs": self.prep.inputs, "means": self.prep.means, "sds": self.prep.sds,
+                           "nominal": self.prep.levels, "target": self.target, "levels": self.levels})
+        rows = [(meta, i, [float(x) for x in w]) for i, w in enumerate(self.weights)]
+        spark.createDataFrame(rows, "meta string, i int, weights array<double>").coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "OneVsRestSVM":
+        rows = spark.read.parquet(path).orderBy("i").collect()
+        meta = json.loads(rows[0]["meta"])
+        prep = Prepared(meta["inputs"], meta["means"], meta["sds"], meta["nominal"])
+        return cls(prep, meta["target"], meta["levels"], [np.asarray(r["weights"], dtype=float) for r in rows])
+
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         phi = self.prep.phi()
         scores = F.array(*[margin(w, phi) for w in self.weights])
@@ -227,15 +253,27 @@ class OneVsRestSVM:
         return m.select(*keep, F.element_at(lv, best.cast("int")).alias("predicted"), F.array_max("_s").alias("score"))
 
 
+@dataclass
+class BinarySVM:
+    """Kernel SVM for a 0/1 target; a positive score means 1."""
+
+    prep: Prepared
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, df: DataFrame, inputs: Sequence[str], target: str, c: float = 1.0, max_iter: int = 25,
+            nominal: Sequence[str] = ()) -> "BinarySVM":
+        rows = df.where(F.col(target).isNotNull())
+        prep = Prepared.fit(rows, inputs, nominal)
+        return cls(prep, fit_weights(prep.complete(rows), prep.phi(), F.col(target) == 1, c, max_iter))
+
+    def score(self) -> Column:
+        return margin(self.weights, self.prep.phi())
+
+
 def binary_svm(df: DataFrame, inputs: Sequence[str], target: str, keep: Sequence[str], c: float = 1.0,
-               max_iter: int = 25) -> DataFrame:
+               max_iter: int = 25, nominal: Sequence[str] = ()) -> DataFrame:
     """(keep..., score, predicted) of a kernel SVM for a 0/1 target, over rows with every input present."""
-    rows = df.where(F.col(target).isNotNull())
-    prep = Prepared.fit(rows, inputs)
-    rows = prep.complete(rows)
-    phi = prep.phi()
-    w = fit_weights(rows, phi, F.col(target) == 1, c, max_iter)
-    score = margin(w, phi)
-    return rows.select(*keep, score.alias("score")).withColumn(
-        "predicted", F.when(F.col("score") > 0, 1).otherwise(0)
-    )
+    model = BinarySVM.fit(df, inputs, target, c, max_iter, nominal)
+    rows = model.prep.complete(df.where(F.col(target).isNotNull()))
+    return rows.select(*keep, model.score().alias("score")).withColumn("predicted", F.when(F.col("score") > 0, 1).otherwise(0))

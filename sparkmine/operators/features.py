@@ -31,6 +31,11 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
     return out
 
 
+def category_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null values of each category."""
+    return {c: sorted(r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().collect()) for c in cols}
+
+
 def zscore(x: Column, mean, sd) -> Column:
     """(x - mean) / sd; 0 for a constant column; null stays null."""
     if mean is None:
