@@ -32,14 +32,15 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-copies, once.
+    """Keep one document of every group of near-copies.
 
-    Documents without an id stay, since no group can name them.
+    Rows are told apart by id and text, so different texts that share an id, and
+    documents without one, are judged like all others.
     """
-    found = simhash.near_duplicates(docs)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", key).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def pack_rest(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,5 +24,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    # The chosen ids are bounded by ``rows``, so copying them to every task is safe.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").coalesce(1)
+    # The chosen ids are bounded by ``rows``, so copying them to every task is safe. Only the chosen rows move to one task.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").repartition(1)
