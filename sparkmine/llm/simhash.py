@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.components import components, local_roots
+from sparkmine.llm.components import local_roots
+from sparkmine.operators.components import components
 from sparkmine.session import checkpoint_dir
 from sparkmine.sources.tables import read_table
 
