@@ -24,7 +24,10 @@ from sparkmine.sources.tables import read_table
 
 # How the vocabulary's texts are cut into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+# Memory for remembered words, old and recent; one takes about ENTRY_BYTES beside its letters and ids.
+CACHE_BYTES = 240_000_000
+ENTRY_BYTES = 220
+LONGEST_CACHED = 64
 
 
 def _byte_letters() -> list[str]:
@@ -51,9 +54,10 @@ class BytePairs:
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.cut_special = re.compile("(" + "|".join(sorted(map(re.escape, self.special), key=len, reverse=True)) + ")")
         self.find_words = regex.compile(WORDS).findall
-        # Ids of single words, and of what follows a space up to the next one; the older half of each is dropped in time.
+        # Ids of single words, and of what follows a space up to the next one; the older half of both is dropped in time.
         self.words: tuple[dict, dict] = ({}, {})
         self.spaced: tuple[dict, dict] = ({}, {})
+        self.held = 0
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word, by always merging the leftmost pair of the lowest rank."""
@@ -103,12 +107,16 @@ class BytePairs:
         return [x for x in ids if x >= 0]
 
     def _remember(self, caches: tuple[dict, dict], new: str, ids: bytes) -> None:
-        recent, older = caches
-        recent[new] = ids
-        if len(recent) > CACHED_WORDS:
-            older.clear()
-            older.update(recent)
-            recent.clear()
+        if len(new) > LONGEST_CACHED:
+            return
+        caches[0][new] = ids
+        self.held += ENTRY_BYTES + 2 * len(new) + len(ids)
+        if 2 * self.held > CACHE_BYTES:
+            for recent, older in (self.words, self.spaced):
+                older.clear()
+                older.update(recent)
+                recent.clear()
+            self.held = 0
 
     def _of_words(self, part: str) -> bytes:
         """Ids of a text without special tokens, word by word."""
