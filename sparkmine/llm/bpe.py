@@ -25,7 +25,7 @@ from sparkmine.sources.tables import read_table
 # How the vocabulary's texts are cut into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Memory for remembered words, old and recent; one takes about ENTRY_BYTES beside its letters and ids.
-CACHE_BYTES = 240_000_000
+CACHE_BYTES = 120_000_000
 ENTRY_BYTES = 220
 LONGEST_CACHED = 64
 
