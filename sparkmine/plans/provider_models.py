@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.ml.distributions import chi2_sf, t_quantile
 from sparkmine.ml.regression import cross_products, fit_from_gram, linear, matrix_rank, quadratic_form
+from sparkmine.ml.two_way import row_effects
 from sparkmine.operators.ordering import row_index
-from sparkmine.plans.claims import provider_features
+from sparkmine.plans.claims import all_procs, provider_features
 
 
 def _xy() -> tuple:
@@ -210,3 +211,16 @@ def regression_bands(spark: SparkSession, data_dir: str, alpha: float = 0.1) ->
     )
 
 
+
+
+def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each provider is for the same procedures, whatever mix it bills.
+
+    1.2 means a fifth above the average of the providers it can be compared
+    with: those of its ``block``, which share procedures directly or through others.
+    """
+    charge = F.col("ave_provider_charge")
+    cells = all_procs(spark, data_dir).where((charge > 0) & (charge < float("inf"))).select(
+        F.col("provider_id").alias("row"), F.col("procedure_code").alias("column"), F.log(charge).alias("value"))
+    return row_effects(cells).select(
+        F.col("row").alias("provider_id"), F.col("n").alias("n_procedures"), "block", F.exp("effect").alias("price_index"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -29,7 +30,7 @@ def _normal(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (pd.Timestamp, np.datetime64)):
+    if isinstance(v, (date, np.datetime64)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
