@@ -97,6 +97,8 @@ def test_every_subword_is_scored_with_context():
     assert (scored[(starts > 0) & (starts < 100)] >= lm.WINDOW // 2).all()
     ids, sizes = np.array([5, 6, 7, 8]), np.array([3, 1])
     model = lm.fit_model([ids, ids[::-1]] * 3, [sizes] * 6, 20, rounds=5)
+    count = np.bincount(ids, minlength=20)
+    model |= lm.subword_shares(model["group"], count, 2 * count, count)
     spelled = lm.word_scores(model, [ids], [sizes])[0]
     group, closes = model["group"][ids], np.array([0, 0, 1, 1])
     state = np.full((1, lm.WINDOW), 2 * lm.END + 1)
@@ -105,3 +107,14 @@ def test_every_subword_is_scored_with_context():
     each = np.log(chance[np.arange(5), [*group, lm.END]] / whole[:5])
     each[:4] += np.where([1, 0, 0, 1], model["first"][ids], model["later"][ids]) + np.where(closes, model["closes"][ids], model["goes_on"][ids])
     assert np.allclose(spelled, [each[:3].sum(), each[3], each[4]], atol=1e-4)
+
+
+def test_chances_of_all_texts_add_up_to_at_most_one(spark):
+    # Made-up texts of one word each, so that the chances of the known words take up nearly everything.
+    rng = np.random.default_rng(4)
+    known = [a + b for a in ("sun", "rain", "cloud", "the", "un") for b in ("", "s", "ny", "der", "like", "qx", "est", "ing", "ful", "ly", "42", "!")]
+    drawn = rng.choice(known, 2000, p=np.arange(1, 61) / np.arange(1, 61).sum())
+    rows = [(k, str(t), k < 60) for k, t in enumerate([*known, *drawn])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scored = attention_lm.score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert 0.8 < sum(10**r.score for r in scored.where("held_out").collect()) <= 1
