@@ -2,13 +2,13 @@
 
 Items come from a bounded catalog. An entity's history is its distinct (item,
 time) visits, so its size is bounded by the catalog and the calendar, however
-many rows the entity has. Tasks add up counts per chain and never emit an
-entity's chains; chains of three are counted only where both links are frequent.
+many rows the entity has. Every task adds up one count per chain and never emits
+an entity's chains; chains of three are counted only where both links are frequent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,48 +27,53 @@ def _visits(batches: Iterator[pd.DataFrame], labels: np.ndarray) -> Iterator[tup
             yield place[np.append(0, cuts)], np.split(at, cuts)
 
 
+def _add_up(histories: DataFrame, size: int, count: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
+    """Sum over all tasks of the ``size`` counts that each task makes, added up in steps on the executors."""
+    parts = histories.mapInPandas(lambda batches: [pd.DataFrame({"n": [count(batches).tobytes()]})], "n binary")
+    return parts.rdd.map(lambda row: np.frombuffer(row.n, np.int64)).treeAggregate(np.zeros(size, np.int64), np.add, np.add)
+
+
 def _links(histories: DataFrame, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entities that have each item, and entities in which an item comes before another (or itself)."""
     size = len(labels)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         # The last column counts the entities that have the item at all.
         n = np.zeros((size, size + 1), np.int64)
         for here, times in _visits(batches, labels):
             first, last = (np.array([t[k] for t in times]) for k in (0, -1))
             n[np.ix_(here, here)] += first[:, None] < last
             n[here, size] += 1
-        a, b = np.nonzero(n)
-        yield pd.DataFrame({"a": a, "b": b, "n": n[a, b]})
+        return n
 
-    total = np.zeros((size, size + 1), np.int64)
-    found = histories.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toPandas()
-    total[found["a"], found["b"]] = found["n"]
+    total = _add_up(histories, size * (size + 1), count).reshape(size, size + 1)
     return total[:, size], total[:, :size]
 
 
-def _chains_of_three(histories: DataFrame, labels: np.ndarray, frequent: np.ndarray) -> DataFrame:
-    """Entities (a, b, c, n) per chain of three whose two links are ``frequent``."""
+def _chains_of_three(histories: DataFrame, labels: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First, second and third item of every chain whose two links are ``frequent``, and the entities that have it."""
     size = len(labels)
-    around = {b: (np.flatnonzero(frequent[:, b]), np.flatnonzero(frequent[b])) for b in range(size)}
-    around = {b: (before, after) for b, (before, after) in around.items() if len(before) and len(after)}
+    around = [(np.flatnonzero(frequent[:, b]), np.flatnonzero(frequent[b])) for b in range(size)]
+    ends = np.cumsum([0] + [len(before) * len(after) for before, after in around])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = {b: np.zeros((len(before), len(after)), np.int64) for b, (before, after) in around.items()}
+    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        n = np.zeros(ends[-1], np.int64)
+        part = [n[ends[b] : ends[b + 1]].reshape(len(before), len(after)) for b, (before, after) in enumerate(around)]
         for here, times in _visits(batches, labels):
             first, last = np.full(size, NEVER), np.full(size, -NEVER)
             first[here], last[here] = ([t[k] for t in times] for k in (0, -1))
             for b, at in zip(here.tolist(), times):
-                if b in around:
-                    before, after = around[b]
-                    # The earliest visit of b after each first item leaves most room for the third.
-                    middle = np.append(at, NEVER)[np.searchsorted(at, first[before], "right")]
-                    n[b] += middle[:, None] < last[after]
-        for b, (before, after) in around.items():
-            a, c = np.nonzero(n[b])
-            yield pd.DataFrame({"a": before[a], "b": b, "c": after[c], "n": n[b][a, c]})
+                before, after = around[b]
+                # The earliest visit of b after each first item leaves most room for the third.
+                middle = np.append(at, NEVER)[np.searchsorted(at, first[before], "right")]
+                part[b] += middle[:, None] < last[after]
+        return n
 
-    return histories.mapInPandas(count, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+    n = _add_up(histories, int(ends[-1]), count)
+    none = [np.zeros(0, np.int64)]
+    first = np.concatenate(none + [np.repeat(before, len(after)) for before, after in around])
+    third = np.concatenate(none + [np.tile(after, len(before)) for before, after in around])
+    return first, np.repeat(np.arange(size), np.diff(ends)), third, n
 
 
 def frequent_chains(events: DataFrame, min_support: int = 2, min_confidence: int = 10) -> DataFrame:
@@ -80,7 +85,6 @@ def frequent_chains(events: DataFrame, min_support: int = 2, min_confidence: int
     exactly on a limit stays. Returns first, second, third (null for chains of
     two), n, support (percent) and confidence (share).
     """
-    spark = events.sparkSession
     entities = events.agg(F.count_distinct("entity")).first()[0]
     complete = events.select("entity", "item", F.unix_micros("at").alias("at")).dropna()
     visits = complete.groupBy("entity").agg(F.array_sort(F.collect_set(F.struct("item", "at"))).alias("visits"))
@@ -89,11 +93,12 @@ def frequent_chains(events: DataFrame, min_support: int = 2, min_confidence: int
     having, pairs = _links(histories, labels)
     frequent = (100 * pairs >= min_support * entities) & (pairs > 0)
     a, b = np.nonzero(frequent)
-    two = spark.createDataFrame(pd.DataFrame({"a": a, "b": b, "n": pairs[a, b], "shorter": having[a]}), "a long, b long, n long, shorter long")
-    links = two.select("a", "b", F.col("n").alias("shorter"))
-    three = _chains_of_three(histories, labels, frequent).join(links, ["a", "b"])
-    chains = two.withColumn("c", F.lit(None).cast("long")).unionByName(three)
-    names = F.lit(labels.tolist()).cast("array<int>")
-    return chains.where((100 * F.col("n") >= min_support * entities) & (100 * F.col("n") >= min_confidence * F.col("shorter"))).select(
-        *[F.get(names, F.col(x)).alias(name) for x, name in (("a", "first"), ("b", "second"), ("c", "third"))],
-        "n", (100 * F.col("n") / entities).alias("support"), (F.col("n") / F.col("shorter")).alias("confidence"))
+    first, second, third, n = _chains_of_three(histories, labels, frequent)
+    histories.unpersist()
+    rows = [(x, y, None, k, whole) for x, y, k, whole in zip(*(v.tolist() for v in (labels[a], labels[b], pairs[a, b], having[a])))]
+    often = (100 * n >= min_support * entities) & (n > 0)
+    first, second, third, n = (v[often] for v in (first, second, third, n))
+    rows += zip(*(v.tolist() for v in (labels[first], labels[second], labels[third], n, pairs[first, second])))
+    chains = events.sparkSession.createDataFrame(rows, "first int, second int, third int, n long, shorter long")
+    return chains.where(100 * F.col("n") >= min_confidence * F.col("shorter")).select(
+        "first", "second", "third", "n", (100 * F.col("n") / entities).alias("support"), (F.col("n") / F.col("shorter")).alias("confidence"))
