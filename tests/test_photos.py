@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from sparkmine.operators.images import patch_origins, patch_stride
+from sparkmine.operators import images as im
 from sparkmine.plans import photos
 from tests.oracle import assert_matches, duckdb_frame
 
@@ -61,3 +62,18 @@ def test_overlay_brute_force(spark):
             for px in range(x, x + s):
                 want[(px, py, lab)] = want.get((px, py, lab), 0) + 1
     assert got == sorted((1, px, py, lab, n, img[py * 4 + px]) for (px, py, lab), n in want.items())
+
+
+def test_patch_work_is_dealt_over_tasks_and_filters_are_built_once(spark, sf_small):
+    assert photos.random_patches(spark, sf_small).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert im.lanczos_weights(11, 25) is im.lanczos_weights(11, 25)
+
+
+def test_overlay_shuffles_no_single_pixels(spark):
+    images = spark.createDataFrame([(1, 3, [1, 2, 3, 4, None, 6])], "image_id long, width int, pixels array<int>")
+    patches = spark.createDataFrame([(1, 1, 0, 2, "a"), (1, 1, 0, 2, None), (1, 2, 1, 4, "a")], "image_id long, x int, y int, size int, label string")
+    out = photos.overlay_labels(patches, images)
+    assert "posexplode" not in out._jdf.queryExecution().executedPlan().toString()
+    got = {(r.px, r.py, r.label): (r.n_patches, r.value) for r in out.collect()}
+    assert got == {(1, 0, "a"): (1, 2), (2, 0, "a"): (1, 3), (1, 1, "a"): (1, None), (2, 1, "a"): (2, 6),
+                   (1, 0, None): (1, 2), (2, 0, None): (1, 3), (1, 1, None): (1, None), (2, 1, None): (1, 6)}
