@@ -51,12 +51,12 @@ def feature_map(xs: Sequence[Column], inputs: Sequence[str] | None = None) -> li
 
 
 def margin(weights: np.ndarray, phi: Sequence[Column]) -> Column:
-    """w . phi(x) as a column."""
-    out = F.lit(0.0)
-    for w, t in zip(weights, phi):
-        if w != 0.0:
-            out = out + F.lit(float(w)) * t
-    return out
+    """w . phi(x) as a column.
+
+    The products are added up over an array: hundreds of nested additions would overflow the stack that plans them.
+    """
+    products = [F.lit(float(w)) * t for w, t in zip(weights, phi) if w != 0.0]
+    return F.aggregate(F.array(F.lit(0.0), *products), F.lit(0.0), lambda total, x: total + x)
 
 
 @dataclass

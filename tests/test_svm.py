@@ -91,3 +91,10 @@ def test_saved_model_scores_the_same(spark, sf_small, scratch_dir):
     here = sorted(tuple(r) for r in model.vote(new, ["loan_id"]).collect())
     there = sorted(tuple(r) for r in loans.score_with_saved_model(spark.newSession(), path, new).collect())
     assert here == there
+
+
+def test_margin_of_many_terms_can_be_planned(spark):
+    terms = [F.col("id") + 0.5 * i for i in range(3000)]
+    weights = np.resize([1.0, -2.0, 0.0], 3000)
+    found = spark.range(1, 2).select(svm.margin(weights, terms).alias("m")).first()["m"]
+    assert math.isclose(found, float(weights @ (1 + 0.5 * np.arange(3000))), rel_tol=1e-9)
