@@ -109,6 +109,15 @@ def test_every_subword_is_scored_with_context():
     assert np.allclose(spelled, [each[:3].sum(), each[3], each[4]], atol=1e-4)
 
 
+def test_training_takes_every_subword(monkeypatch):
+    lm, seen = attention_lm, []
+    learn_from = lm.gradients
+    monkeypatch.setattr(lm, "gradients", lambda p, state, target, counts: seen.append(counts.sum()) or learn_from(p, state, target, counts))
+    texts = [np.arange(k, k + 63) for k in range(64)]  # each with its end fills two windows
+    lm.fit_model(texts, [np.ones(63, int)] * 64, 200, rounds=1, batch=8)
+    assert len(seen) == 16 and sum(seen) == 64 * 64
+
+
 def test_chances_of_all_texts_add_up_to_at_most_one(spark):
     # Made-up texts of one word each, so that the chances of the known words take up nearly everything.
     rng = np.random.default_rng(4)
